@@ -156,14 +156,16 @@ def walk_forward_validation(
     settings: GBTSettings = GBTSettings(),
     first_gameweek: int = 8,
     min_test_rows: int = 30,
-    parallelism: int = 4,
+    parallelism: int = 8,
+    fit_fold=None,
 ) -> DataFrame:
     """Fit a fresh model per fold and report each fold's test error.
 
     ``frame`` should be persisted or checkpointed: every fold reads it. Folds are
     independent, so up to ``parallelism`` fits are submitted concurrently; each fit
     is itself a distributed MLlib job. Only the fold list (bounded by the calendar)
-    reaches the driver.
+    reaches the driver. ``fit_fold(test_gameweek, fit)`` may wrap each fit, for
+    instance to save and reuse fold models.
     """
     spark = frame.sparkSession
     rows = complete_cases(frame, label)
@@ -174,7 +176,11 @@ def walk_forward_validation(
 
     def fit(fold: dict):
         g = fold["test_gameweek"]
-        model = train_model(rows.where(F.col("gameweek") <= g - 1), label, settings)
+
+        def fit_now():
+            return train_model(rows.where(F.col("gameweek") <= g - 1), label, settings)
+
+        model = fit_fold(g, fit_now) if fit_fold else fit_now()
         test = rows.where(F.col("gameweek") == g)
         return mean_absolute_error(predict_points(model, test), label).select(
             F.lit(g).cast("int").alias("test_gameweek"),

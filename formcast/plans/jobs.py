@@ -20,7 +20,7 @@ from formcast.plans import evaluate as evaluation
 from formcast.plans import predict as prediction
 from formcast.plans.features import feature_table as build_feature_table
 from formcast.plans.history import history_from_store, stored_history
-from formcast.plans.models import holdout_model
+from formcast.plans.models import fold_model_cache, holdout_model
 from formcast.schemas import FEATURE_TABLE_COLUMNS
 from formcast.session import materialize, scratch_path
 from formcast.sources import history_csv
@@ -350,8 +350,10 @@ def walk_forward_folds(spark: SparkSession, source_dir: str) -> DataFrame:
     return mdl.walk_forward_folds(_features(spark, source_dir)[0])
 
 
-def walk_forward_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mdl.walk_forward_validation(_features(spark, source_dir)[0])
+def walk_forward_validation(spark: SparkSession, source_dir: str, settings: mdl.GBTSettings = mdl.GBTSettings()) -> DataFrame:
+    store = _store(spark, source_dir)
+    cache = fold_model_cache(spark, [store.summaries, store.snapshots], "total_points", settings)
+    return mdl.walk_forward_validation(_features(spark, source_dir)[0], settings=settings, fit_fold=cache)
 
 
 def _scored(spark: SparkSession, source_dir: str) -> DataFrame:
