@@ -31,12 +31,17 @@ def _store(spark: SparkSession, source_dir: str) -> ResponseStore:
     return ResponseStore.open(spark, source_dir)
 
 
-def _features(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(feature table, history, current players), the first two checkpointed."""
+def _features(spark: SparkSession, source_dir: str, reused: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(feature table, history, current players).
+
+    The history is checkpointed, since the feature table reads it several times;
+    the feature table itself only when ``reused`` (model fits read it repeatedly).
+    """
     store = _store(spark, source_dir)
     history = stored_history(spark, source_dir)
     players = boot.current_players(store.snapshots)
-    return materialize(build_feature_table(history, players)), history, players
+    frame = build_feature_table(history, players)
+    return (materialize(frame) if reused else frame), history, players
 
 
 # --- game-state snapshots -------------------------------------------------------
@@ -301,7 +306,7 @@ def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, source_dir: str, settings: mdl.GBTSettings = mdl.GBTSettings()):
-    ft, _, _ = _features(spark, source_dir)
+    ft, _, _ = _features(spark, source_dir, reused=True)
     store = _store(spark, source_dir)
     model, split = holdout_model(spark, ft, [store.summaries, store.snapshots], settings=settings)
     return model, split, ft
@@ -353,7 +358,7 @@ def walk_forward_folds(spark: SparkSession, source_dir: str) -> DataFrame:
 def walk_forward_validation(spark: SparkSession, source_dir: str, settings: mdl.GBTSettings = mdl.GBTSettings()) -> DataFrame:
     store = _store(spark, source_dir)
     cache = fold_model_cache(spark, [store.summaries, store.snapshots], "total_points", settings)
-    return mdl.walk_forward_validation(_features(spark, source_dir)[0], settings=settings, fit_fold=cache)
+    return mdl.walk_forward_validation(_features(spark, source_dir, reused=True)[0], settings=settings, fit_fold=cache)
 
 
 def _scored(spark: SparkSession, source_dir: str) -> DataFrame:
