@@ -47,8 +47,3 @@ def no_negative_zero(c: Column) -> Column:
 def as_double_or_zero(name: str) -> Column:
     """Cast to double with nulls as 0.0; booleans become 1.0 / 0.0."""
     return F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name)
-
-
-def latest_by(*order: str) -> Column:
-    """A struct whose maximum picks the latest row, ordered by ``order`` columns."""
-    return F.struct(*[F.col(c) for c in order])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.operators.bootstrap import project_players
+from formcast.operators.bootstrap import current_snapshots, project_players
 
 
 def is_usable() -> Column:
@@ -134,8 +134,6 @@ def build_history(summaries: DataFrame, players: DataFrame) -> DataFrame:
 
 def first_listed_player(snapshots: DataFrame) -> Column:
     """Scalar: the first listed player of the current snapshot of the smallest league."""
-    from formcast.operators.bootstrap import current_snapshots
-
     cur = current_snapshots(snapshots)
     smallest = cur.select(F.min("league_id")).scalar()
     return cur.where(F.col("league_id") == smallest).select(F.get(F.col("elements"), 0)["id"]).scalar()

@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the player-summary and history reports return, over
 ``element_summaries`` and ``bootstrap_snapshots``."""
 
-from formcast.operators.bootstrap_sql import CURRENT_PLAYERS_CTE, CURRENT_SNAPSHOTS_CTE
+from formcast.operators.bootstrap_sql import CURRENT_PLAYERS_CTE
 
 LATEST_USABLE_CTE = """
 latest_usable AS (

@@ -4,7 +4,6 @@ the laws checked do not depend on the tree count."""
 import math
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from formcast.operators import model as mdl
