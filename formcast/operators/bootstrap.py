@@ -11,7 +11,7 @@ the large ``elements`` arrays are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast import schemas
@@ -143,3 +143,29 @@ def bootstrap_gameweeks(snapshots: DataFrame) -> DataFrame:
             "e.is_next",
         )
     )
+
+
+def price_changes(snapshots: DataFrame) -> DataFrame:
+    """Each change of a player's listed price between consecutive snapshots.
+
+    A player's price series is their first listing in every stored snapshot with a
+    non-null price, in fetch order (then snapshot id). A row is emitted where the
+    price differs from the previous one, with both prices in tenths and the change.
+    A player's series is bounded by the number of crawls, so the window over it is
+    small; repeated responses repeat a price and so add no change.
+    """
+    listed = scan_bootstrap(snapshots).where(F.col("now_cost").isNotNull() & F.col("player_id").isNotNull())
+    firsts = listed.groupBy("snapshot_id", "player_id").agg(
+        F.min_by(F.struct("league_id", "fetched_at", "now_cost"), "element_pos").alias("e")
+    ).select("player_id", "snapshot_id", "e.league_id", "e.fetched_at", "e.now_cost")
+    series = Window.partitionBy("player_id").orderBy("fetched_at", "snapshot_id")
+    with_prev = firsts.withColumn("previous_cost", F.lag("now_cost").over(series))
+    return with_prev.where(F.col("previous_cost").isNotNull() & (F.col("previous_cost") != F.col("now_cost"))).select(
+        "player_id",
+        "league_id",
+        "snapshot_id",
+        "fetched_at",
+        "previous_cost",
+        "now_cost",
+        (F.col("now_cost") - F.col("previous_cost")).alias("change"),
+    )

@@ -79,3 +79,21 @@ event_rows AS (
 SELECT gameweek, name, deadline_time, finished, is_current, is_next FROM (
   SELECT *, row_number() OVER (PARTITION BY gameweek ORDER BY pos) AS rn FROM event_rows WHERE gameweek IS NOT NULL)
 WHERE rn = 1"""
+
+PRICE_CHANGES_SQL = """
+WITH listed AS (
+  SELECT s.snapshot_id, i AS pos, s.league_id, s.fetched_at, s.elements[i + 1].id AS player_id,
+         s.elements[i + 1].now_cost AS now_cost
+  FROM bootstrap_snapshots s, unnest(range(len(s.elements))) AS t(i)
+),
+firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY snapshot_id, player_id ORDER BY pos) AS rn
+    FROM listed WHERE now_cost IS NOT NULL AND player_id IS NOT NULL)
+  WHERE rn = 1
+),
+series AS (
+  SELECT *, lag(now_cost) OVER (PARTITION BY player_id ORDER BY fetched_at, snapshot_id) AS previous_cost FROM firsts
+)
+SELECT player_id, league_id, snapshot_id, fetched_at, previous_cost, now_cost, now_cost - previous_cost AS change
+FROM series WHERE previous_cost IS NOT NULL AND previous_cost <> now_cost"""

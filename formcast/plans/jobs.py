@@ -66,6 +66,10 @@ def bootstrap_gameweeks(spark: SparkSession, source_dir: str) -> DataFrame:
     return boot.bootstrap_gameweeks(_store(spark, source_dir).snapshots)
 
 
+def price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return boot.price_changes(_store(spark, source_dir).snapshots)
+
+
 def dataset_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline counts in one row; each count is a scalar subquery."""
     store = _store(spark, source_dir)

@@ -135,3 +135,39 @@ def test_premium_threshold_in_millions(golden):
     history, players, _, _ = golden
     tagged = {r.player_id: r.premium_tag for r in premium_tag(add_cost(history, players), threshold=110).collect()}
     assert tagged == {1: 1, 2: 0, 3: 0}
+
+
+def test_price_changes_against_brute_force(spark):
+    import datetime as dt
+
+    from formcast.operators.bootstrap import price_changes
+    from formcast.schemas import BOOTSTRAP_SNAPSHOTS
+
+    def el(pid, cost):
+        return (pid, "F", "S", "S", 3, 1, cost, "a", "1.0")
+
+    t = [dt.datetime(2026, 9, d) for d in (1, 8, 8, 15, 22)]
+    # Invented snapshots: a repeated response (ids 2 and 3), a null price, a player
+    # listed twice in one response, and a player who leaves and returns.
+    snaps = [
+        (1, 1, t[0], [el(1, 50), el(2, 60)], [], []),
+        (2, 1, t[1], [el(1, 51), el(2, None)], [], []),
+        (3, 1, t[2], [el(1, 51), el(2, None)], [], []),
+        (4, 1, t[3], [el(1, 49), el(1, 70), el(2, 61)], [], []),
+        (5, 1, t[4], [el(2, 61)], [], []),
+        (6, 1, t[4] + dt.timedelta(days=7), [el(1, 49), el(2, 59)], [], []),
+    ]
+    df = spark.createDataFrame(snaps, BOOTSTRAP_SNAPSHOTS)
+    got = sorted((r.player_id, r.snapshot_id, r.previous_cost, r.now_cost, r.change) for r in price_changes(df).collect())
+    want = []
+    for pid in (1, 2):
+        series = []
+        for sid, _, ts, elements, _, _ in sorted(snaps, key=lambda s: (s[2], s[0])):
+            first = next((e for e in elements if e[0] == pid), None)
+            if first is not None and first[6] is not None:
+                series.append((sid, first[6]))
+        for (_, a), (sid, b) in zip(series, series[1:]):
+            if a != b:
+                want.append((pid, sid, a, b, b - a))
+    assert got == sorted(want)
+    assert (1, 4, 51, 49, -2) in got

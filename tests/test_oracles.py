@@ -22,6 +22,7 @@ CASES = {
     "bootstrap_teams": (jobs.bootstrap_teams, B.BOOTSTRAP_TEAMS_SQL),
     "bootstrap_gameweeks": (jobs.bootstrap_gameweeks, B.BOOTSTRAP_GAMEWEEKS_SQL),
     "dataset_overview": (jobs.dataset_overview, J.DATASET_OVERVIEW_SQL),
+    "price_changes": (jobs.price_changes, B.PRICE_CHANGES_SQL),
     "player_history_preview": (jobs.player_history_preview, U.PLAYER_HISTORY_PREVIEW_SQL),
     "failed_summary_fetches": (jobs.failed_summary_fetches, U.FAILED_SUMMARY_FETCHES_SQL),
     "latest_player_summaries": (jobs.latest_player_summaries, U.LATEST_PLAYER_SUMMARIES_SQL),
