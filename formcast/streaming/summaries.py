@@ -62,18 +62,21 @@ def merge_summaries(spark: SparkSession, new_summaries: DataFrame, table: str, b
     change or disappear. Other players are untouched, and re-running the same merge
     changes nothing.
     """
-    state = read_state(spark, table, STATE)
+    cand = latest_usable_responses(new_summaries).withColumn("bucket", bucket_of("player_id", buckets))
+    # Only the buckets of candidate players are read (the semi-join on the partition
+    # column lets Spark prune the other bucket folders).
+    touched = cand.select("bucket").distinct()
+    state = read_state(spark, table, STATE).join(touched, "bucket", "left_semi")
     in_use = state.where(F.col("match_seq").isNull()).select("player_id", F.col("fetched_at").alias("in_use_at"))
-    cand = latest_usable_responses(new_summaries)
-    newer = cand.join(in_use, "player_id", "left").where(
-        F.col("in_use_at").isNull() | (F.col("fetched_at") > F.col("in_use_at"))
-    ).drop("in_use_at")
-    fresh = state_rows(newer, buckets)
-    touched = fresh.select("bucket").distinct()
-    kept = (
-        state.join(touched, "bucket", "left_semi")
-        .join(newer.select("player_id"), "player_id", "left_anti")
+    newer = (
+        cand.join(in_use, "player_id", "left")
+        .where(F.col("in_use_at").isNull() | (F.col("fetched_at") > F.col("in_use_at")))
+        .select("player_id", "fetched_at", "history")
     )
+    fresh = state_rows(newer, buckets)
+    # Rewrite only the buckets that hold a replaced player.
+    rewritten = fresh.select("bucket").distinct()
+    kept = state.join(rewritten, "bucket", "left_semi").join(newer.select("player_id"), "player_id", "left_anti")
     replace_partitions(kept.unionByName(fresh).select(*STATE.fieldNames()), table, "bucket")
 
 
