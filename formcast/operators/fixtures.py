@@ -93,6 +93,14 @@ def explode_fixtures(feeds: DataFrame) -> DataFrame:
     )
 
 
+def scan_fixtures(feeds: DataFrame) -> DataFrame:
+    """Every valid stored fixture list, one row per fixture with its feed position and
+    the feed's fetch time (older lists included)."""
+    valid = feeds.where(feed_reason().isNull())
+    times = valid.select("feed_id", "fetched_at")
+    return explode_fixtures(valid).join(times, "feed_id").select(*FIXTURE_COLUMNS, "fetched_at")
+
+
 def parse_fixture_feeds(feeds: DataFrame) -> DataFrame:
     """Each league's latest valid fixture list, one row per fixture.
 

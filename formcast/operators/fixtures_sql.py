@@ -63,3 +63,16 @@ NEXT_GAMEWEEK_FIXTURES_SQL = "WITH " + NEXT_FIXTURE_MAP_CTE + """
 SELECT league_id, fixture_seq, fixture_id, event, team_h, team_a FROM next_fixtures"""
 
 NEXT_FIXTURE_MAP_SQL = "WITH " + NEXT_FIXTURE_MAP_CTE + "\nSELECT * FROM next_fixture_map"
+
+SCAN_FIXTURES_SQL = "WITH " + FEEDS_CHECKED_CTE + """,
+valid_lists AS (
+  SELECT league_id, feed_id, fetched_at,
+         from_json(body, '[{"id":"BIGINT","event":"INTEGER","finished":"BOOLEAN","kickoff_time":"VARCHAR","team_h":"BIGINT","team_a":"BIGINT","team_h_score":"INTEGER","team_a_score":"INTEGER"}]') AS fl
+  FROM feeds_checked WHERE reason IS NULL
+)
+SELECT league_id, CAST(i AS INTEGER) AS fixture_seq, feed_id, fl[i + 1].id AS fixture_id,
+       fl[i + 1].event AS event, fl[i + 1].finished AS finished,
+       TRY_CAST(fl[i + 1].kickoff_time AS TIMESTAMPTZ) AS kickoff_time,
+       fl[i + 1].team_h AS team_h, fl[i + 1].team_a AS team_a,
+       fl[i + 1].team_h_score AS team_h_score, fl[i + 1].team_a_score AS team_a_score, fetched_at
+FROM valid_lists, unnest(range(len(fl))) AS t(i)"""

@@ -49,28 +49,40 @@ def add_cost(frame: DataFrame, players: DataFrame) -> DataFrame:
     return frame.join(price, "player_id", "left").select(*frame.columns, "now_cost")
 
 
-def add_opponent_strength(frame: DataFrame, history: DataFrame) -> DataFrame:
-    """Attach the opponent's attack and defence, computed from ``history``.
-
-    Gaps (null opponent, unknown club, null value) take the row-weighted mean of the
-    matched values over ``frame`` itself; if nothing matched, nulls remain.
-    """
+def opponent_strength_lookup(frame: DataFrame, history: DataFrame) -> DataFrame:
+    """``frame`` with the opponent's raw attack and defence (null where unmatched)."""
     keep = [c for c in frame.columns if c not in ("opp_att_strength", "opp_def_strength")]
     att = team_attack_strength(history).select(
         F.col("team_id").alias("opponent_team"), F.col("attack").alias("opp_att_strength")
     )
     dfn = team_defence_strength(history).select("opponent_team", F.col("defence").alias("opp_def_strength"))
     joined = frame.select(*keep).join(att, "opponent_team", "left").join(dfn, "opponent_team", "left")
-    means = joined.agg(
-        F.avg("opp_att_strength").alias("att"), F.avg("opp_def_strength").alias("dfn")
-    )
-    return joined.select(
+    return joined.select(*keep, "opp_att_strength", "opp_def_strength")
+
+
+def impute_opponent_strength(looked_up: DataFrame) -> DataFrame:
+    """Fill unmatched strengths with the row-weighted mean of the matched values of
+    this frame, and flag the filled rows. If nothing matched, nulls remain."""
+    means = looked_up.agg(F.avg("opp_att_strength").alias("att"), F.avg("opp_def_strength").alias("dfn"))
+    keep = [c for c in looked_up.columns if c not in ("opp_att_strength", "opp_def_strength")]
+    return looked_up.select(
         *keep,
         F.coalesce("opp_att_strength", means.select("att").scalar()).alias("opp_att_strength"),
         F.coalesce("opp_def_strength", means.select("dfn").scalar()).alias("opp_def_strength"),
+        F.col("opp_att_strength").isNull().alias("att_imputed"),
+        F.col("opp_def_strength").isNull().alias("def_imputed"),
     )
 
 
+def add_opponent_strength(frame: DataFrame, history: DataFrame) -> DataFrame:
+    """Attach the opponent's attack and defence, computed from ``history``.
+
+    Gaps (null opponent, unknown club, null value) take the row-weighted mean of the
+    matched values over ``frame`` itself; if nothing matched, nulls remain.
+    """
+    return impute_opponent_strength(opponent_strength_lookup(frame, history)).drop("att_imputed", "def_imputed")
+
+
 def add_fixture_difficulty(frame: DataFrame, history: DataFrame) -> DataFrame:
     """Attach the unnormalised mean points scored against the row's opponent."""
     diff = team_leak(history).select("opponent_team", F.col("leak").alias("fixture_difficulty"))

@@ -45,3 +45,14 @@ FROM matched"""
 ADD_FIXTURE_DIFFICULTY_SQL = "WITH " + HISTORY_CTE + "," + STRENGTH_CTE + """
 SELECT h.player_id, h.match_seq, h.opponent_team, l.leak AS fixture_difficulty
 FROM history h LEFT JOIN leak l ON l.opponent_team = h.opponent_team"""
+
+IMPUTE_OPPONENT_STRENGTH_SQL = "WITH " + HISTORY_CTE + "," + STRENGTH_CTE + """,
+matched AS (
+  SELECT h.player_id, h.match_seq, h.opponent_team, a.attack AS att, d.defence AS dfn
+  FROM history h LEFT JOIN attack a ON a.team_id = h.opponent_team LEFT JOIN defence d ON d.opponent_team = h.opponent_team
+)
+SELECT player_id, match_seq, opponent_team,
+       coalesce(att, (SELECT avg(att) FROM matched)) AS opp_att_strength,
+       coalesce(dfn, (SELECT avg(dfn) FROM matched)) AS opp_def_strength,
+       att IS NULL AS att_imputed, dfn IS NULL AS def_imputed
+FROM matched"""

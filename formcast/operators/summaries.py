@@ -99,6 +99,21 @@ def explode_history(responses: DataFrame) -> DataFrame:
     )
 
 
+def scan_player_history(summaries: DataFrame) -> DataFrame:
+    """Every stored response's history, one row per element, copies and superseded
+    responses included; ``status`` is kept so callers can tell responses apart.
+    The player id comes from the request, not the body. Null or empty histories give
+    no rows."""
+    rows = summaries.select("player_id", "fetched_at", "status", F.posexplode("history").alias("match_seq", "m"))
+    return rows.select(
+        "player_id",
+        "fetched_at",
+        "status",
+        F.col("match_seq").cast("long").alias("match_seq"),
+        *[F.col(f"m.{src}").alias(dst) for src, dst in MATCH_FIELDS],
+    )
+
+
 def flatten_history(summaries: DataFrame) -> DataFrame:
     """Explode each player's latest usable response into one row per match."""
     return explode_history(latest_usable_responses(summaries))

@@ -71,3 +71,13 @@ SELECT f.player_id, f.match_seq,
        f.n_matches, f.m.round AS gameweek, f.m.total_points AS total_points, f.m.minutes AS minutes,
        f.m.opponent_team AS opponent_team
 FROM firsts f LEFT JOIN current_players p ON p.id = f.player_id"""
+
+SCAN_PLAYER_HISTORY_SQL = """
+SELECT s.player_id, s.fetched_at, s.status, CAST(i AS BIGINT) AS match_seq, s.history[i + 1].round AS gameweek,
+       s.history[i + 1].total_points AS total_points, s.history[i + 1].minutes AS minutes,
+       s.history[i + 1].was_home AS was_home, s.history[i + 1].opponent_team AS opponent_team,
+       s.history[i + 1].goals_scored AS goals_scored, s.history[i + 1].assists AS assists,
+       s.history[i + 1].clean_sheets AS clean_sheets, s.history[i + 1].fixture AS fixture,
+       s.history[i + 1].kickoff_time AS kickoff_time, s.history[i + 1].bonus AS bonus, s.history[i + 1].value AS value
+FROM element_summaries s, unnest(range(len(s.history))) AS t(i)
+WHERE s.history IS NOT NULL"""

@@ -21,7 +21,7 @@ from formcast.plans import predict as prediction
 from formcast.plans.features import feature_table as build_feature_table
 from formcast.plans.history import history_from_store, stored_history
 from formcast.plans.models import fold_model_cache, holdout_model
-from formcast.schemas import FEATURE_TABLE_COLUMNS
+from formcast.schemas import FEATURE_TABLE_COLUMNS, HISTORY_COLUMNS
 from formcast.session import materialize, scratch_path
 from formcast.sources import history_csv
 from formcast.sources.responses import ResponseStore
@@ -102,6 +102,10 @@ def latest_player_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.latest_player_summaries(_store(spark, source_dir).summaries)
 
 
+def scan_player_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.scan_player_history(_store(spark, source_dir).summaries)
+
+
 def flatten_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.flatten_history(_store(spark, source_dir).summaries)
 
@@ -110,6 +114,13 @@ def build_history_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     return history_from_store(_store(spark, source_dir))
 
 
+def write_history_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the history CSV to a fresh shared folder; describe what was written."""
+    path = scratch_path(spark, "history-csv")
+    history_csv.write_history_csv(history_from_store(_store(spark, source_dir)), path)
+    return history_csv.csv_summary(spark, path, HISTORY_COLUMNS)
+
+
 def read_history_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the history as CSV to a fresh shared folder and read it back strictly."""
     path = scratch_path(spark, "history-csv")
@@ -119,6 +130,10 @@ def read_history_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- fixture lists --------------------------------------------------------------
 
+def scan_fixtures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fx.scan_fixtures(_store(spark, source_dir).feeds)
+
+
 def parse_fixture_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     return fx.parse_fixture_feeds(_store(spark, source_dir).feeds)
 
@@ -245,6 +260,14 @@ def add_opponent_strength(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def impute_opponent_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+    h = stored_history(spark, source_dir)
+    filled = strength.impute_opponent_strength(strength.opponent_strength_lookup(h, h))
+    return filled.select(
+        "player_id", "match_seq", "opponent_team", "opp_att_strength", "opp_def_strength", "att_imputed", "def_imputed"
+    )
+
+
 def add_fixture_difficulty(spark: SparkSession, source_dir: str) -> DataFrame:
     h = stored_history(spark, source_dir)
     return strength.add_fixture_difficulty(h, h).select("player_id", "match_seq", "opponent_team", "fixture_difficulty")
@@ -382,10 +405,18 @@ def top_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.top_predictions(_scored(spark, source_dir))
 
 
+def write_predictions_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the ranked predictions as CSV in rank order and read the file back."""
+    path = scratch_path(spark, "predictions-csv")
+    history_csv.write_predictions_csv(rank_predictions(spark, source_dir), path)
+    return history_csv.read_predictions_csv(spark, path)
+
+
 def predict_next_gameweek(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole prediction job; the ranked predictions are also saved as CSV."""
     return prediction.run_predict(spark, source_dir, scratch_path(spark, "predictions"), show_top=0)
 
 
 def evaluate_models(spark: SparkSession, source_dir: str) -> DataFrame:
-    return evaluation.run_evaluate(spark, source_dir, output_dir=None)
+    """The whole evaluation job; metrics, folds and importances are also saved."""
+    return evaluation.run_evaluate(spark, source_dir, output_dir=scratch_path(spark, "evaluation"))

@@ -26,9 +26,11 @@ CASES = {
     "player_history_preview": (jobs.player_history_preview, U.PLAYER_HISTORY_PREVIEW_SQL),
     "failed_summary_fetches": (jobs.failed_summary_fetches, U.FAILED_SUMMARY_FETCHES_SQL),
     "latest_player_summaries": (jobs.latest_player_summaries, U.LATEST_PLAYER_SUMMARIES_SQL),
+    "scan_player_history": (jobs.scan_player_history, U.SCAN_PLAYER_HISTORY_SQL),
     "flatten_history": (jobs.flatten_history, U.FLATTEN_HISTORY_SQL),
     "build_history_dataset": (jobs.build_history_dataset, U.HISTORY_SQL),
     "read_history_csv": (jobs.read_history_csv, U.HISTORY_SQL),
+    "scan_fixtures": (jobs.scan_fixtures, X.SCAN_FIXTURES_SQL),
     "parse_fixture_feeds": (jobs.parse_fixture_feeds, X.PARSE_FIXTURE_FEEDS_SQL),
     "invalid_fixture_feeds": (jobs.invalid_fixture_feeds, X.INVALID_FIXTURE_FEEDS_SQL),
     "upcoming_fixtures": (jobs.upcoming_fixtures, X.UPCOMING_FIXTURES_SQL),
@@ -56,6 +58,7 @@ CASES = {
     "team_attack_strength": (jobs.team_attack_strength, T.TEAM_ATTACK_STRENGTH_SQL),
     "team_defence_strength": (jobs.team_defence_strength, T.TEAM_DEFENCE_STRENGTH_SQL),
     "add_opponent_strength": (jobs.add_opponent_strength, T.ADD_OPPONENT_STRENGTH_SQL),
+    "impute_opponent_strength": (jobs.impute_opponent_strength, T.IMPUTE_OPPONENT_STRENGTH_SQL),
     "add_fixture_difficulty": (jobs.add_fixture_difficulty, T.ADD_FIXTURE_DIFFICULTY_SQL),
     "baseline_expected_points": (jobs.baseline_expected_points, S.BASELINE_EXPECTED_POINTS_SQL),
     "evaluate_baseline": (jobs.evaluate_baseline, S.EVALUATE_BASELINE_SQL),

@@ -92,3 +92,32 @@ def test_store_reads_json_lines(spark):
     assert store.feeds.schema == FIXTURE_FEEDS
     assert sorted(r.feed_id for r in store.feeds.collect()) == list(range(1, 10))
     assert store.feeds.where(F.col("body").isNull()).count() == 2
+
+
+def test_written_history_csv_is_described_and_round_trips(spark, small_store):
+    from formcast.plans import jobs
+    from formcast.plans.history import history_from_store
+
+    summary = jobs.write_history_csv(spark, small_store).first()
+    history = history_from_store(ResponseStore.open(spark, small_store))
+    assert summary.n_rows == history.count()
+    assert summary.n_files >= 1
+    back = history_csv.read_history_csv(spark, summary.path)
+    assert sorted(back.collect()) == sorted(history.collect())
+
+
+def test_predictions_csv_lists_players_in_rank_order(spark):
+    ranked = spark.createDataFrame(
+        [(i, 100 + i, f"P {i}", 1 + i % 4, 7, 5.5, float(50 - i)) for i in range(1, 41)],
+        "rank INT, player_id BIGINT, player_name STRING, position INT, team_id BIGINT, now_cost DOUBLE, predicted_points DOUBLE",
+    ).repartition(6)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/pred"
+    history_csv.write_predictions_csv(ranked, path)
+    import glob
+
+    ranks = []
+    for part in sorted(glob.glob(f"{path}/part-*.csv")):
+        with open(part) as fh:
+            ranks += [int(line.split(",")[0]) for line in fh.read().splitlines()[1:]]
+    assert ranks == list(range(1, 41))
+    assert sorted(history_csv.read_predictions_csv(spark, path).collect()) == sorted(ranked.collect())
