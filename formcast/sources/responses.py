@@ -13,7 +13,6 @@ JSON lines (``<name>.json``). Both are read with the declared schemas of
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +81,14 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(source_dir)
+    if _is_file(spark, path):
+        return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(source_dir)
     return reader.parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()

@@ -39,12 +39,15 @@ def apply_fixture_batch(batch: DataFrame, table: str, quarantine: str, batch_id:
     try:
         bad = invalid_fixture_feeds(batch).withColumn("batch_id", F.lit(batch_id))
         replace_partitions(bad, quarantine, "batch_id")
+        cand = latest_valid_feed_keys(batch)
+        # Versions in use: marker rows of the batch's leagues only (partition pruning).
         current = (
             read_state(spark, table, STATE)
+            .join(cand.select("league_id"), "league_id", "left_semi")
+            .where(F.col("fixture_seq").isNull())
             .groupBy("league_id")
             .agg(F.max(F.struct("feed_fetched_at", "feed_id")).alias("cur"))
         )
-        cand = latest_valid_feed_keys(batch)
         newer = cand.join(current, "league_id", "left").where(
             F.col("cur").isNull() | (F.struct("fetched_at", "feed_id") > F.col("cur"))
         ).select("feed_id", F.col("fetched_at").alias("feed_fetched_at"), "league_id")

@@ -36,13 +36,17 @@ def apply_snapshot_batch(batch: DataFrame, table: str) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
     try:
+        cand = current_snapshot_keys(batch)
+        # Versions in use: marker rows of the batch's leagues only (partition pruning).
         current = (
             read_state(spark, table, STATE)
+            .join(cand.select("league_id"), "league_id", "left_semi")
+            .where(F.col("id").isNull())
             .groupBy("league_id")
             .agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("cur"))
         )
         newer = (
-            current_snapshot_keys(batch)
+            cand
             .join(current, "league_id", "left")
             .where(F.col("cur").isNull() | (F.struct("fetched_at", "snapshot_id") > F.col("cur")))
             .select("snapshot_id", "league_id", "fetched_at")
