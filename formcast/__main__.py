@@ -26,16 +26,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder for the job's tables")
     parser.add_argument("--master", default=None, help="Spark master for local runs")
     parser.add_argument("--trees", type=int, default=GBTSettings.trees)
+    parser.add_argument("--history", default=None, help="saved history (Parquet table or CSV folder) to read instead of rebuilding it")
     args = parser.parse_args(argv)
     spark = build_session(f"formcast-{args.command}", args.master)
     settings = GBTSettings(trees=args.trees)
     if args.command == "build":
         print(f"history rows: {run_build_history(spark, args.input, args.output)}")
     elif args.command == "evaluate":
-        run_evaluate(spark, args.input, args.output, settings).show(truncate=False)
+        run_evaluate(spark, args.input, args.output, settings, history_path=args.history).show(truncate=False)
         spark.read.parquet(f"{args.output.rstrip('/')}/feature_importances").orderBy("rank").show(27, truncate=False)
     else:
-        run_predict(spark, args.input, args.output, settings)
+        run_predict(spark, args.input, args.output, settings, history_path=args.history)
 
 
 if __name__ == "__main__":

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from formcast.operators.bootstrap import current_players
 from formcast.operators.summaries import build_history, failed_summary_fetches
 from formcast.session import materialize
-from formcast.sources.history_csv import write_history_csv
+from formcast.schemas import HISTORY
+from formcast.sources.history_csv import read_history_csv, write_history_csv
 from formcast.sources.responses import ResponseStore
 from formcast.sources.tables import write_table
 
@@ -27,6 +28,23 @@ def stored_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize(history_from_store(ResponseStore.open(spark, source_dir)))
 
 
+def load_history(spark: SparkSession, source_dir: str, history_path: str | None = None) -> tuple[DataFrame, list[DataFrame]]:
+    """The history for the feature jobs, and the frames that identify its inputs.
+
+    With ``history_path`` the saved history is read back (a Parquet table, or the CSV
+    folder when the path ends in ``csv``) with its declared schema; otherwise it is
+    computed from the responses and checkpointed.
+    """
+    store = ResponseStore.open(spark, source_dir)
+    if history_path:
+        if history_path.rstrip("/").endswith("csv"):
+            history = read_history_csv(spark, history_path)
+        else:
+            history = spark.read.schema(HISTORY).parquet(history_path)
+        return history, [history, store.snapshots]
+    return stored_history(spark, source_dir), [store.summaries, store.snapshots]
+
+
 def run_build_history(spark: SparkSession, source_dir: str, output_dir: str) -> int:
     """Build and save the history; return its row count.
 
