@@ -1,7 +1,7 @@
 """The points model: feature matrix, seeded split, MLlib gradient-boosted trees,
 scoring, errors and walk-forward backtesting.
 
-Defaults reproduce the original model: 300 trees of depth 3, learning rate 0.05,
+Defaults: 300 trees of depth 3, learning rate 0.05,
 row subsample 0.8, seed 42, squared-error loss. MLlib fits each tree to the
 negative gradient of its squared error, which is twice the residual, so a
 learning rate of 0.05 on the residual is ``stepSize=0.025``.

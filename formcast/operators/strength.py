@@ -6,7 +6,7 @@ to AQE, which broadcasts them when their measured size is small and falls back t
 shuffle join otherwise. Global scalars (the largest leak, imputation means) are
 scalar subqueries: one value is computed and inlined, with no cross join.
 
-Naming follows the original feature set and misleads a little: attack is goals per
+The established feature names mislead a little: attack is goals per
 *player row* of the club, and a higher defence value means a *weaker* defence.
 """
 
@@ -101,7 +101,7 @@ def premium_tag(frame: DataFrame, threshold: float = 11.0) -> DataFrame:
     """1 when the raw price is at least ``threshold``.
 
     The default compares tenths of a million with 11.0, so nearly every player is
-    premium, as in the original feature set; ``threshold=110`` tags players priced
+    premium, which is the established behaviour; ``threshold=110`` tags players priced
     11.0 million or more.
     """
     return frame.withColumn("premium_tag", flag(F.col("now_cost") >= F.lit(threshold)))

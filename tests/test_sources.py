@@ -51,6 +51,9 @@ def test_history_csv_fails_on_short_line(spark):
         history_csv.read_history_csv(spark, folder).collect()
 
 
+# Fixture-list responses made up for the test: a valid list, text cut short, an HTML
+# error page, a failed fetch, an empty list, a lone object, a non-object element,
+# a null body and a list with an unscheduled fixture.
 FEEDS = [
     (1, 1, dt.datetime(2026, 9, 1), 200, '[{"id":1,"event":1,"finished":true,"kickoff_time":"2026-08-15T15:00:00Z","team_h":1,"team_a":2}]'),
     (2, 1, dt.datetime(2026, 9, 8), 200, '[{"id":1,"event":1,"finished":true'),
