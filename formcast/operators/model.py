@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formcast.schemas import FEATURE_COLUMNS
+from formcast.session import MaterializeOnce
 
 
 @dataclass(frozen=True)
@@ -160,7 +161,7 @@ def walk_forward_validation(
 ) -> DataFrame:
     """Fit a fresh model per fold and report each fold's test error.
 
-    ``frame`` should be persisted or checkpointed: every fold reads it. Folds are
+    The complete rows are checkpointed before the first fit; every fold reads them. Folds are
     independent, so up to ``parallelism`` fits are submitted concurrently; each fit
     is itself a distributed MLlib job. Only the fold list (bounded by the calendar)
     reaches the driver. ``fit_fold(test_gameweek, fit)`` may wrap each fit, for
@@ -168,6 +169,8 @@ def walk_forward_validation(
     """
     spark = frame.sparkSession
     rows = complete_cases(frame, label)
+    # Every fit reads the complete rows: checkpoint them once, on the first fit.
+    fit_rows = MaterializeOnce(rows)
     folds = [r.asDict() for r in walk_forward_folds(frame, label, first_gameweek, min_test_rows).orderBy("test_gameweek").collect()]
     schema = "test_gameweek INT, n_train BIGINT, n_test BIGINT, mae DOUBLE"
     if not folds:
@@ -177,7 +180,7 @@ def walk_forward_validation(
         g = fold["test_gameweek"]
 
         def fit_now():
-            return train_model(rows.where(F.col("gameweek") <= g - 1), label, settings)
+            return train_model(fit_rows.get().where(F.col("gameweek") <= g - 1), label, settings)
 
         model = fit_fold(g, fit_now) if fit_fold else fit_now()
         test = rows.where(F.col("gameweek") == g)

@@ -22,7 +22,7 @@ from formcast.plans.features import feature_table as build_feature_table
 from formcast.plans.history import history_from_store, stored_history
 from formcast.plans.models import fold_model_cache, holdout_model
 from formcast.schemas import FEATURE_TABLE_COLUMNS, HISTORY_COLUMNS
-from formcast.session import materialize, scratch_path
+from formcast.session import scratch_path
 from formcast.sources import history_csv
 from formcast.sources.responses import ResponseStore
 
@@ -31,17 +31,16 @@ def _store(spark: SparkSession, source_dir: str) -> ResponseStore:
     return ResponseStore.open(spark, source_dir)
 
 
-def _features(spark: SparkSession, source_dir: str, reused: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _features(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(feature table, history, current players).
 
-    The history is checkpointed, since the feature table reads it several times;
-    the feature table itself only when ``reused`` (model fits read it repeatedly).
+    The history is checkpointed, since the feature table reads it several times.
+    The feature table stays lazy; model fits checkpoint their training rows.
     """
     store = _store(spark, source_dir)
     history = stored_history(spark, source_dir)
     players = boot.current_players(store.snapshots)
-    frame = build_feature_table(history, players)
-    return (materialize(frame) if reused else frame), history, players
+    return build_feature_table(history, players), history, players
 
 
 # --- game-state snapshots -------------------------------------------------------
@@ -333,15 +332,16 @@ def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, source_dir: str, settings: mdl.GBTSettings = mdl.GBTSettings()):
-    ft, _, _ = _features(spark, source_dir, reused=True)
+    """(model, split, feature table, history, players) for the holdout reports."""
+    ft, history, players = _features(spark, source_dir)
     store = _store(spark, source_dir)
     model, split = holdout_model(spark, ft, [store.summaries, store.snapshots], settings=settings)
-    return model, split, ft
+    return model, split, ft, history, players
 
 
 def train_model(spark: SparkSession, source_dir: str, settings: mdl.GBTSettings = mdl.GBTSettings()) -> DataFrame:
     """A one-row description of the fitted holdout model and its training error."""
-    model, split, _ = _holdout(spark, source_dir, settings)
+    model, split = _holdout(spark, source_dir, settings)[:2]
     gbt = model.stages[-1]
     train = split.where(~F.col("is_test"))
     scored = mdl.predict_points(model, train)
@@ -361,7 +361,7 @@ def train_model(spark: SparkSession, source_dir: str, settings: mdl.GBTSettings
 
 
 def predict_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    model, split, _ = _holdout(spark, source_dir)
+    model, split = _holdout(spark, source_dir)[:2]
     test = split.where(F.col("is_test"))
     return mdl.predict_points(model, test).select(
         "player_id", "match_seq", F.col("target_next_points").alias("label"), "predicted_points"
@@ -369,12 +369,12 @@ def predict_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def holdout_mae(spark: SparkSession, source_dir: str) -> DataFrame:
-    model, split, _ = _holdout(spark, source_dir)
+    model, split = _holdout(spark, source_dir)[:2]
     return evaluation.holdout_error(model, split)
 
 
 def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
-    model, _, _ = _holdout(spark, source_dir)
+    model = _holdout(spark, source_dir)[0]
     return mdl.feature_importances(spark, model)
 
 
@@ -385,14 +385,11 @@ def walk_forward_folds(spark: SparkSession, source_dir: str) -> DataFrame:
 def walk_forward_validation(spark: SparkSession, source_dir: str, settings: mdl.GBTSettings = mdl.GBTSettings()) -> DataFrame:
     store = _store(spark, source_dir)
     cache = fold_model_cache(spark, [store.summaries, store.snapshots], "total_points", settings)
-    return mdl.walk_forward_validation(_features(spark, source_dir, reused=True)[0], settings=settings, fit_fold=cache)
+    return mdl.walk_forward_validation(_features(spark, source_dir)[0], settings=settings, fit_fold=cache)
 
 
 def _scored(spark: SparkSession, source_dir: str) -> DataFrame:
-    model, _, ft = _holdout(spark, source_dir)
-    store = _store(spark, source_dir)
-    history = stored_history(spark, source_dir)
-    players = boot.current_players(store.snapshots)
+    model, _, ft, history, players = _holdout(spark, source_dir)
     rows = scoring.scoring_rows(ft, _fixture_map(spark, source_dir), players, history)
     return mdl.predict_points(model, rows)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 import warnings
 
@@ -63,3 +64,23 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class MaterializeOnce:
+    """Checkpoint a frame the first time it is needed, then hand out the same copy.
+
+    For frames that only some code paths read repeatedly (training rows are read by
+    every fit, but no fit runs when a saved model is reused). Thread-safe, so
+    concurrent fits share one checkpoint.
+    """
+
+    def __init__(self, df: DataFrame):
+        self._df = df
+        self._done: DataFrame | None = None
+        self._lock = threading.Lock()
+
+    def get(self) -> DataFrame:
+        with self._lock:
+            if self._done is None:
+                self._done = materialize(self._df)
+            return self._done
