@@ -156,7 +156,7 @@ def walk_forward_validation(
     settings: GBTSettings = GBTSettings(),
     first_gameweek: int = 8,
     min_test_rows: int = 30,
-    parallelism: int = 8,
+    parallelism: int = 16,
     fit_fold=None,
 ) -> DataFrame:
     """Fit a fresh model per fold and report each fold's test error.

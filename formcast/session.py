@@ -25,6 +25,8 @@ def build_session(app_name: str = "formcast", master: str | None = None) -> Spar
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Remove checkpoint files once the frames that wrote them are garbage collected.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if master:
         builder = builder.master(master)
