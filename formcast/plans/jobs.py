@@ -2,8 +2,9 @@
 
 Every function takes a session and the folder of stored responses
 (``element_summaries``, ``bootstrap_snapshots``, ``fixture_feeds``) and returns a
-DataFrame computed from the whole tables. Frames that feed several branches (the
-history, the feature table) are checkpointed to the shared folder once per call.
+DataFrame computed from the whole tables. The history, which feeds several
+branches, is checkpointed to the shared folder once per call; model fits
+checkpoint their training rows.
 """
 
 from __future__ import annotations
@@ -291,14 +292,10 @@ def latest_state_per_player(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.latest_state_per_player(_features(spark, source_dir)[0]).select(*FEATURE_TABLE_COLUMNS)
 
 
-def _fixture_map(spark: SparkSession, source_dir: str) -> DataFrame:
-    return next_fixture_map(spark, source_dir)
-
-
 def apply_next_fixture_context(spark: SparkSession, source_dir: str) -> DataFrame:
     ft, history, _ = _features(spark, source_dir)
     latest = scoring.latest_state_per_player(ft)
-    ctx = scoring.apply_next_fixture_context(latest, _fixture_map(spark, source_dir), history)
+    ctx = scoring.apply_next_fixture_context(latest, next_fixture_map(spark, source_dir), history)
     return ctx.select("player_id", "team_id", "opponent_team", "was_home", "fixture_difficulty")
 
 
@@ -314,7 +311,7 @@ def fill_missing_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scoring_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     ft, history, players = _features(spark, source_dir)
-    return scoring.scoring_rows(ft, _fixture_map(spark, source_dir), players, history)
+    return scoring.scoring_rows(ft, next_fixture_map(spark, source_dir), players, history)
 
 
 def baseline_top_form(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -390,7 +387,7 @@ def walk_forward_validation(spark: SparkSession, source_dir: str, settings: mdl.
 
 def _scored(spark: SparkSession, source_dir: str) -> DataFrame:
     model, _, ft, history, players = _holdout(spark, source_dir)
-    rows = scoring.scoring_rows(ft, _fixture_map(spark, source_dir), players, history)
+    rows = scoring.scoring_rows(ft, next_fixture_map(spark, source_dir), players, history)
     return mdl.predict_points(model, rows)
 
 
