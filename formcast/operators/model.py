@@ -1,10 +1,10 @@
 """The points model: feature matrix, seeded split, MLlib gradient-boosted trees,
 scoring, errors and walk-forward backtesting.
 
-Defaults: 300 trees of depth 3, learning rate 0.05,
-row subsample 0.8, seed 42, squared-error loss. MLlib fits each tree to the
-negative gradient of its squared error, which is twice the residual, so a
-learning rate of 0.05 on the residual is ``stepSize=0.025``.
+Defaults: 300 trees of depth 3, learning rate 0.05, row subsample 0.8, seed 42,
+squared-error loss. MLlib fits each tree to the negative gradient of its squared
+error, which is twice the residual, so a learning rate of 0.05 on the residual is
+``stepSize=0.025``.
 """
 
 from __future__ import annotations
@@ -121,6 +121,7 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
         [T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType()), T.StructField("_pos", T.IntegerType())]
     )
     df = spark.createDataFrame(rows, schema)
+    # One row per model input (27): numbering them needs no partitioning.
     order = Window.orderBy(F.col("importance").desc(), F.col("_pos").asc())
     return df.select("feature", "importance", F.row_number().over(order).cast("int").alias("rank"))
 
