@@ -71,6 +71,32 @@ def failed_summary_fetches(summaries: DataFrame) -> DataFrame:
     )
 
 
+def fetch_health(summaries: DataFrame) -> DataFrame:
+    """Crawl health per UTC day: stored responses, usable ones, failures, and how
+    many failures a later usable response of the same player recovered.
+
+    Copies count once. The day is computed from epoch microseconds, so it does not
+    depend on the session time zone. Both sides of the recovery join are keyed by
+    (player, fetch time), which spreads a hot player over many tasks.
+    """
+    responses = summaries.select("player_id", "fetched_at", is_usable().alias("usable")).dropDuplicates(
+        ["player_id", "fetched_at"]
+    )
+    recovered = failed_summary_fetches(summaries).select("player_id", "fetched_at", "recovered")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000)).cast("int"))
+    return (
+        responses.join(recovered, ["player_id", "fetched_at"], "left")
+        .groupBy(day.alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_responses"),
+            F.count(F.when(F.col("usable"), F.lit(1))).alias("n_usable"),
+            F.count(F.when(~F.col("usable"), F.lit(1))).alias("n_failed"),
+            F.count(F.when(F.col("recovered"), F.lit(1))).alias("n_recovered"),
+        )
+        .withColumn("failure_share", F.col("n_failed") / F.col("n_responses"))
+    )
+
+
 MATCH_FIELDS = [
     ("round", "gameweek"),
     ("total_points", "total_points"),

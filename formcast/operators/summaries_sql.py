@@ -81,3 +81,20 @@ SELECT s.player_id, s.fetched_at, s.status, CAST(i AS BIGINT) AS match_seq, s.hi
        s.history[i + 1].kickoff_time AS kickoff_time, s.history[i + 1].bonus AS bonus, s.history[i + 1].value AS value
 FROM element_summaries s, unnest(range(len(s.history))) AS t(i)
 WHERE s.history IS NOT NULL"""
+
+FETCH_HEALTH_SQL = """
+WITH responses AS (
+  SELECT DISTINCT player_id, fetched_at, (status = 200 AND history IS NOT NULL) AS usable FROM element_summaries
+),
+marked AS (
+  SELECT r.*, NOT r.usable AND EXISTS (
+           SELECT 1 FROM element_summaries u
+           WHERE u.player_id = r.player_id AND u.status = 200 AND u.history IS NOT NULL AND u.fetched_at > r.fetched_at
+         ) AS recovered
+  FROM responses r
+)
+SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_responses,
+       count(*) FILTER (WHERE usable) AS n_usable, count(*) FILTER (WHERE NOT usable) AS n_failed,
+       count(*) FILTER (WHERE recovered) AS n_recovered,
+       count(*) FILTER (WHERE NOT usable) / count(*) AS failure_share
+FROM marked GROUP BY 1"""

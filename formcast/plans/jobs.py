@@ -98,6 +98,10 @@ def failed_summary_fetches(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.failed_summary_fetches(_store(spark, source_dir).summaries)
 
 
+def fetch_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.fetch_health(_store(spark, source_dir).summaries)
+
+
 def latest_player_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.latest_player_summaries(_store(spark, source_dir).summaries)
 

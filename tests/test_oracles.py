@@ -25,6 +25,7 @@ CASES = {
     "price_changes": (jobs.price_changes, B.PRICE_CHANGES_SQL),
     "player_history_preview": (jobs.player_history_preview, U.PLAYER_HISTORY_PREVIEW_SQL),
     "failed_summary_fetches": (jobs.failed_summary_fetches, U.FAILED_SUMMARY_FETCHES_SQL),
+    "fetch_health": (jobs.fetch_health, U.FETCH_HEALTH_SQL),
     "latest_player_summaries": (jobs.latest_player_summaries, U.LATEST_PLAYER_SUMMARIES_SQL),
     "scan_player_history": (jobs.scan_player_history, U.SCAN_PLAYER_HISTORY_SQL),
     "flatten_history": (jobs.flatten_history, U.FLATTEN_HISTORY_SQL),
