@@ -42,11 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         # Unset: fall back to a folder below the warehouse, which a cluster keeps on
-        # shared storage, and record it so every later step uses the same folder.
+        # shared storage; setting it on the context makes every later step use it.
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_formcast_checkpoints"
         warnings.warn(f"{CHECKPOINT_CONF} is not set; using {root}", stacklevel=2)
-        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
