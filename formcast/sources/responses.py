@@ -8,7 +8,8 @@ A response store is a folder holding three tables, each written by the crawler:
 
 Each table is Parquet (``<name>.parquet``, a file or a folder of part files) or
 JSON lines (``<name>.json``). Both are read with the declared schemas of
-``formcast.schemas``.
+``formcast.schemas``. A folder of saved API documents can stand in for the three
+tables (``formcast.sources.raw_json``).
 """
 
 from __future__ import annotations
@@ -62,7 +63,14 @@ class ResponseStore:
     feeds: DataFrame
 
     @classmethod
-    def open(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet") -> "ResponseStore":
+    def open(cls, spark: SparkSession, source_dir: str, fmt: str | None = None) -> "ResponseStore":
+        """Open a store; ``fmt`` is ``parquet``, ``json`` or ``documents`` (folders of
+        saved API documents, see ``formcast.sources.raw_json``), detected when omitted."""
+        fmt = fmt or detect_format(spark, source_dir)
+        if fmt == "documents":
+            from formcast.sources.raw_json import open_document_store
+
+            return open_document_store(spark, source_dir)
         return cls(
             summaries=read_element_summaries(spark, source_dir, fmt),
             snapshots=read_bootstrap_snapshots(spark, source_dir, fmt),
@@ -70,6 +78,22 @@ class ResponseStore:
         )
 
 
+def detect_format(spark: SparkSession, source_dir: str) -> str:
+    """``parquet`` or ``json`` tables when present, else ``documents`` folders."""
+    for fmt in ("parquet", "json"):
+        if _exists(spark, table_path(source_dir, "element_summaries", fmt)):
+            return fmt
+    if _exists(spark, f"{source_dir.rstrip('/')}/summaries"):
+        return "documents"
+    return "parquet"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored Parquet table as an append-only file stream.
 
