@@ -7,14 +7,21 @@ return the texts, spans and files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm import decontamination, sharding
+from formcast.llm import decontamination, packing, sharding
 
 SHARDS = 24
 
 
+def tokenizer_ranks() -> str:
+    """The merge ranks of the tokenizer to pack for, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def _table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{store_dir}/{name}.parquet")
 
@@ -50,3 +57,11 @@ def document_shards(spark: SparkSession, store_dir: str) -> DataFrame:
     )
     placed = sharding.number_slots(sharding.assign_shards(docs, [1.0] * SHARDS))
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def packed_pieces(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The pieces of all documents packed into sequences of 1024 tokens."""
+    pieces = packing.pack_documents(_table(spark, store_dir, "documents"), tokenizer_ranks())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
