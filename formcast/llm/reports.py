@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm import decontamination, packing, sharding
+from formcast.llm import decontamination, language, packing, sharding
 
 SHARDS = 24
 
@@ -31,6 +31,11 @@ def _joined_digest(ids: Column) -> Column:
     return F.sha2(F.array_join(F.sort_array(ids), ","), 256)
 
 
+def _held_out() -> Column:
+    """A fixed fifth of the documents, from whose labels no model learns."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def benchmark_contamination(spark: SparkSession, store_dir: str) -> DataFrame:
     """How many words of each document lie inside passages of benchmark items."""
     docs = _table(spark, store_dir, "documents").select("doc_id", "text")
@@ -59,6 +64,17 @@ def document_shards(spark: SparkSession, store_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
+def document_languages(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The main language of each document, by a model that has not seen the held-out ones."""
+    docs = _table(spark, store_dir, "documents")
+    model = language.learn_languages(docs.where(~_held_out()))
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select(
+        "doc_id", _held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"),
+        F.col("language.share").alias("score"), F.col("language.mixture").alias("mixture"),
+    )
+
+
 def packed_pieces(spark: SparkSession, store_dir: str) -> DataFrame:
     """The pieces of all documents packed into sequences of 1024 tokens."""
     pieces = packing.pack_documents(_table(spark, store_dir, "documents"), tokenizer_ranks())
