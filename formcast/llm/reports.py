@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm import decontamination, language, packing, sharding
+from formcast.llm import decontamination, language, packing, sharding, toxicity
 
 SHARDS = 24
 
@@ -81,3 +81,12 @@ def packed_pieces(spark: SparkSession, store_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_toxicity(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The toxicity of each document, by a model that has not seen the held-out ones' labels."""
+    docs = _table(spark, store_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, store_dir, "labels").where(~_held_out())
+    model = toxicity.learn_toxicity(docs, labels)
+    scored = docs.select("doc_id", _held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model, docs).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
