@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm import decontamination, language, packing, sharding, toxicity
+from formcast.llm import decontamination, language, packing, page_text, sharding, toxicity
 
 SHARDS = 24
 
@@ -90,3 +90,9 @@ def document_toxicity(spark: SparkSession, store_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, labels)
     scored = docs.select("doc_id", _held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model, docs).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_texts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = _table(spark, store_dir, "pages").select("page_id", "url", page_text.extract_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
