@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm import decontamination, language, packing, page_text, sharding, toxicity
+from formcast.llm import decontamination, language, packing, page_text, quality, secrets, sharding, toxicity
 
 SHARDS = 24
 
@@ -96,3 +96,26 @@ def page_texts(spark: SparkSession, store_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = _table(spark, store_dir, "pages").select("page_id", "url", page_text.extract_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The measures of each document, and whether its quality suffices to keep it."""
+    judged = quality.judge_quality(_table(spark, store_dir, "documents"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
+    )
+
+
+def document_secrets(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The secrets found in each document, by kind and as ``kind:start:end`` spans."""
+    docs = _table(spark, store_dir, "documents").select("doc_id", "source", secrets.find_spans(F.col("text")).alias("spans"))
+    spans = F.col("spans")
+    of_kind = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+    written = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return secrets.judge_spans(docs).select(
+        "doc_id",
+        *[of_kind(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(written(F.filter(spans, lambda s: s["kind"] != secrets.CANDIDATE)), 256).alias("base_sha256"),
+        written(spans).alias("spans"),
+        F.size(F.filter(spans, lambda s: s["live"])).cast("long").alias("n_live"),
+    )
