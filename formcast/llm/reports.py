@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm import decontamination, language, near_duplicates, packing, page_text, quality, secrets, sharding, toxicity
+from formcast.llm import decontamination, language, licenses, near_duplicates, packing, page_text, quality, secrets, sharding, toxicity
 
 SHARDS = 24
 
@@ -124,3 +124,8 @@ def document_secrets(spark: SparkSession, store_dir: str) -> DataFrame:
 def document_components(spark: SparkSession, store_dir: str) -> DataFrame:
     """The near-duplicate component of each document, by 4-word shingles and a similarity of 0.85."""
     return near_duplicates.near_duplicates(_table(spark, store_dir, "documents"), size=4, percent=85)
+
+
+def document_licenses(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The known licence that each document is, and those that its lines name."""
+    return licenses.find_licenses(_table(spark, store_dir, "documents"), licenses.known_licenses(spark))
