@@ -81,7 +81,8 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> L
                 total += np.bincount(trigram_buckets(text), minlength=1 << BUCKET_BITS)
         for lang, total in totals.items():
             seen = np.flatnonzero(total)
-            yield pd.DataFrame({"lang": lang, "bucket": seen, "n": total[seen]})
+            if len(seen):
+                yield pd.DataFrame({"lang": lang, "bucket": seen, "n": total[seen]})
 
     counted = labelled.where(draw < share).select("lang", "text").mapInPandas(count, "lang string, bucket int, n long")
     counts = np.full((len(languages), 1 << BUCKET_BITS), 0.5)

@@ -92,7 +92,8 @@ def _document_frequency(sample: DataFrame, terms) -> DataFrame:
             for text, label in zip(batch["text"], batch["toxic"]):
                 found[label == 1].update(terms(set(_WORD.findall((text or "").lower()))))
         keys = list(found[True] | found[False])
-        yield pd.DataFrame({"term": keys, "toxic": [found[True][k] for k in keys], "ordinary": [found[False][k] for k in keys]})
+        if keys:
+            yield pd.DataFrame({"term": keys, "toxic": [found[True][k] for k in keys], "ordinary": [found[False][k] for k in keys]})
 
     counted = sample.select("text", "toxic").mapInPandas(count, "term string, toxic long, ordinary long")
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
