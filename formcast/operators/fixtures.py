@@ -36,14 +36,14 @@ def _body_is_object_array() -> Column:
 
     ``json_array_length`` rejects text that is not an array (a lone object, cut-short
     JSON, an HTML page); ``from_json`` into an array of structs is null when an
-    element is not an object.
+    element is not an object. Both ignore text after the array, so the body must also
+    be the only element of an array around it, and a value within an object.
     """
     parsed = F.from_json("body", _FIXTURE_ARRAY)
-    return (
-        F.json_array_length("body").isNotNull()
-        & parsed.isNotNull()
-        & F.forall(parsed, lambda x: x.isNotNull())
-    )
+    alone = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    within = F.json_object_keys(F.concat(F.lit('{"a":'), "body", F.lit("}"))).isNotNull()
+    valid = F.json_array_length("body").isNotNull() & alone & within & F.forall(parsed, lambda x: x.isNotNull())
+    return F.coalesce(valid, F.lit(False))
 
 
 def feed_reason() -> Column:
@@ -73,10 +73,11 @@ def latest_valid_feed_keys(feeds: DataFrame) -> DataFrame:
     )
 
 
-def explode_fixtures(feeds: DataFrame) -> DataFrame:
-    """One row per fixture of the given (valid) feeds; ``fixture_seq`` is the feed position."""
+def explode_fixtures(feeds: DataFrame, *kept: str) -> DataFrame:
+    """One row per fixture of the given (valid) feeds, with the feed's ``kept`` columns;
+    ``fixture_seq`` is the feed position."""
     rows = feeds.select(
-        "league_id", "feed_id", F.posexplode(F.from_json("body", _FIXTURE_ARRAY)).alias("fixture_seq", "f")
+        "league_id", "feed_id", *kept, F.posexplode(F.from_json("body", _FIXTURE_ARRAY)).alias("fixture_seq", "f")
     )
     return rows.select(
         "league_id",
@@ -90,15 +91,14 @@ def explode_fixtures(feeds: DataFrame) -> DataFrame:
         F.col("f.team_a").alias("team_a"),
         F.col("f.team_h_score").alias("team_h_score"),
         F.col("f.team_a_score").alias("team_a_score"),
+        *kept,
     )
 
 
 def scan_fixtures(feeds: DataFrame) -> DataFrame:
     """Every valid stored fixture list, one row per fixture with its feed position and
     the feed's fetch time (older lists included)."""
-    valid = feeds.where(feed_reason().isNull())
-    times = valid.select("feed_id", "fetched_at")
-    return explode_fixtures(valid).join(times, "feed_id").select(*FIXTURE_COLUMNS, "fetched_at")
+    return explode_fixtures(feeds.where(feed_reason().isNull()), "fetched_at")
 
 
 def parse_fixture_feeds(feeds: DataFrame) -> DataFrame:

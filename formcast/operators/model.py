@@ -1,39 +1,19 @@
-"""The points model: feature matrix, seeded split, MLlib gradient-boosted trees,
-scoring, errors and walk-forward backtesting.
+"""The points model: feature matrix, seeded split, gradient-boosted trees, scoring,
+errors and walk-forward backtesting.
 
 Defaults: 300 trees of depth 3, learning rate 0.05, row subsample 0.8, seed 42,
-squared-error loss. MLlib fits each tree to the negative gradient of its squared
-error, which is twice the residual, so a learning rate of 0.05 on the residual is
-``stepSize=0.025``.
+squared-error loss.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from formcast.operators.boosting import GBTSettings, PointsModel, fit_models, score
 from formcast.schemas import FEATURE_COLUMNS
-from formcast.session import MaterializeOnce
-
-
-@dataclass(frozen=True)
-class GBTSettings:
-    """Gradient-boosting settings; the learning rate is on the residual."""
-
-    trees: int = 300
-    depth: int = 3
-    learning_rate: float = 0.05
-    subsample: float = 0.8
-    seed: int = 42
-    max_bins: int = 32
-    checkpoint_interval: int = 10
+from formcast.session import materialize
 
 
 def complete_cases(frame: DataFrame, label: str = "target_next_points") -> DataFrame:
@@ -72,50 +52,25 @@ def train_test_split(frame: DataFrame, label: str = "target_next_points", seed:
     return complete_cases(frame, label).withColumn("is_test", split_flag(seed))
 
 
-def _regressor(settings: GBTSettings, label: str) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol="features",
-        labelCol=label,
-        predictionCol="predicted_points",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate / 2.0,
-        subsamplingRate=settings.subsample,
-        seed=settings.seed,
-        lossType="squared",
-        maxBins=settings.max_bins,
-        checkpointInterval=settings.checkpoint_interval,
-    )
-
-
-def model_pipeline(settings: GBTSettings = GBTSettings(), label: str = "label") -> Pipeline:
-    """Assembler and regressor as one MLlib pipeline."""
-    assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="error")
-    return Pipeline(stages=[assembler, _regressor(settings, label)])
-
-
-def _training_rows(rows: DataFrame, label: str) -> DataFrame:
-    return rows.select(*FEATURE_COLUMNS, F.col(label).cast("double").alias("label"))
-
-
-def train_model(train_rows: DataFrame, label: str = "target_next_points", settings: GBTSettings = GBTSettings()) -> PipelineModel:
+def train_model(train_rows: DataFrame, label: str = "target_next_points", settings: GBTSettings = GBTSettings()) -> PointsModel:
     """Fit the points model on complete training rows."""
-    data = _training_rows(train_rows, label)
-    return model_pipeline(settings).fit(data)
+    rows = train_rows.select("player_id", "match_seq", *FEATURE_COLUMNS, F.col(label).alias("label"), F.lit(0).alias("model"))
+    return fit_models(rows, settings)[0]
 
 
-def predict_points(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict_points(model: PointsModel, rows: DataFrame) -> DataFrame:
     """Score rows; predictions are neither clipped nor rounded."""
-    return model.transform(rows).drop("features")
+    return score(rows, {0: model})
 
 
 def mean_absolute_error(scored: DataFrame, label: str) -> DataFrame:
     return scored.agg(F.avg(F.abs(F.col(label) - F.col("predicted_points"))).alias("mae"))
 
 
-def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """Importances of the 27 inputs, descending; ties keep input order."""
-    values = model.stages[-1].featureImportances.toArray().tolist()
+def feature_importances(spark: SparkSession, model: PointsModel) -> DataFrame:
+    """Each input's share of the error that all splits removed, descending; ties keep input order."""
+    total = model.gains.sum()
+    values = (model.gains / total if total else model.gains + 1 / len(model.gains)).tolist()
     rows = [(name, float(v), i) for i, (name, v) in enumerate(zip(FEATURE_COLUMNS, values))]
     schema = T.StructType(
         [T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType()), T.StructField("_pos", T.IntegerType())]
@@ -157,44 +112,21 @@ def walk_forward_validation(
     settings: GBTSettings = GBTSettings(),
     first_gameweek: int = 8,
     min_test_rows: int = 30,
-    parallelism: int = 16,
-    fit_fold=None,
 ) -> DataFrame:
     """Fit a fresh model per fold and report each fold's test error.
 
-    The complete rows are checkpointed before the first fit; every fold reads them. Folds are
-    independent, so up to ``parallelism`` fits are submitted concurrently; each fit
-    is itself a distributed MLlib job. Only the fold list (bounded by the calendar)
-    reaches the driver. ``fit_fold(test_gameweek, fit)`` may wrap each fit, for
-    instance to save and reuse fold models.
+    The complete rows are stored once. Each row goes to the models of all later test
+    weeks, which are fitted at once, and is scored by the model of its own week in one
+    pass. Only the fold list (bounded by the calendar) and the models reach the driver.
     """
-    spark = frame.sparkSession
-    rows = complete_cases(frame, label)
-    # Every fit reads the complete rows: checkpoint them once, on the first fit.
-    fit_rows = MaterializeOnce(rows)
-    folds = [r.asDict() for r in walk_forward_folds(frame, label, first_gameweek, min_test_rows).orderBy("test_gameweek").collect()]
-    schema = "test_gameweek INT, n_train BIGINT, n_test BIGINT, mae DOUBLE"
-    if not folds:
-        return spark.createDataFrame([], schema)
-
-    def fit(fold: dict):
-        g = fold["test_gameweek"]
-
-        def fit_now():
-            return train_model(fit_rows.get().where(F.col("gameweek") <= g - 1), label, settings)
-
-        model = fit_fold(g, fit_now) if fit_fold else fit_now()
-        test = rows.where(F.col("gameweek") == g)
-        return mean_absolute_error(predict_points(model, test), label).select(
-            F.lit(g).cast("int").alias("test_gameweek"),
-            F.lit(fold["n_train"]).cast("long").alias("n_train"),
-            F.lit(fold["n_test"]).cast("long").alias("n_test"),
-            "mae",
-        )
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(folds)))) as pool:
-        parts = list(pool.map(fit, folds))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = materialize(complete_cases(frame, label).select("player_id", "match_seq", "gameweek", *FEATURE_COLUMNS, F.col(label).alias("label")))
+    folds = materialize(walk_forward_folds(rows, "label", first_gameweek, min_test_rows))
+    weeks = [r["test_gameweek"] for r in folds.select("test_gameweek").collect()]
+    if not weeks:
+        return folds.withColumn("mae", F.lit(None).cast("double"))
+    tests = F.array(*[F.lit(w) for w in weeks])
+    later = F.filter(tests, lambda week: week > F.col("gameweek"))
+    models = fit_models(rows.withColumn("model", F.explode(later)), settings)
+    scored = score(rows.where(F.col("gameweek").isin(weeks)), models, "gameweek")
+    errors = scored.groupBy(F.col("gameweek").alias("test_gameweek")).agg(F.avg(F.abs(F.col("label") - F.col("predicted_points"))).alias("mae"))
+    return folds.join(errors, "test_gameweek").select("test_gameweek", "n_train", "n_test", "mae")

@@ -28,21 +28,18 @@ def stored_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize(history_from_store(ResponseStore.open(spark, source_dir)))
 
 
-def load_history(spark: SparkSession, source_dir: str, history_path: str | None = None) -> tuple[DataFrame, list[DataFrame]]:
-    """The history for the feature jobs, and the frames that identify its inputs.
+def load_history(spark: SparkSession, source_dir: str, history_path: str | None = None) -> DataFrame:
+    """The history for the feature jobs.
 
     With ``history_path`` the saved history is read back (a Parquet table, or the CSV
     folder when the path ends in ``csv``) with its declared schema; otherwise it is
     computed from the responses and checkpointed.
     """
-    store = ResponseStore.open(spark, source_dir)
-    if history_path:
-        if history_path.rstrip("/").endswith("csv"):
-            history = read_history_csv(spark, history_path)
-        else:
-            history = spark.read.schema(HISTORY).parquet(history_path)
-        return history, [history, store.snapshots]
-    return stored_history(spark, source_dir), [store.summaries, store.snapshots]
+    if not history_path:
+        return stored_history(spark, source_dir)
+    if history_path.rstrip("/").endswith("csv"):
+        return read_history_csv(spark, history_path)
+    return spark.read.schema(HISTORY).parquet(history_path)
 
 
 def run_build_history(spark: SparkSession, source_dir: str, output_dir: str) -> int:

@@ -20,10 +20,10 @@ from formcast.operators import scoring, strength, summaries
 from formcast.plans import evaluate as evaluation
 from formcast.plans import predict as prediction
 from formcast.plans.features import feature_table as build_feature_table
-from formcast.plans.history import history_from_store, stored_history
-from formcast.plans.models import fold_model_cache, holdout_model
+from formcast.plans.history import history_from_store, load_history, run_build_history, stored_history
+from formcast.plans.models import holdout_model
 from formcast.schemas import FEATURE_TABLE_COLUMNS, HISTORY_COLUMNS
-from formcast.session import scratch_path
+from formcast.session import materialize, scratch_path
 from formcast.sources import history_csv
 from formcast.sources.responses import ResponseStore
 
@@ -115,7 +115,10 @@ def flatten_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_history_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
-    return history_from_store(_store(spark, source_dir))
+    """The whole build job: saves the history as a table and as CSV, prints the row count, reads the table."""
+    path = scratch_path(spark, "history")
+    print(f"history rows: {run_build_history(spark, source_dir, path)}")
+    return load_history(spark, source_dir, f"{path}/player_history")
 
 
 def write_history_csv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,7 +173,9 @@ def form_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _features(spark, source_dir)[0]
+    """The whole feature job: reads the saved history and stores the frame."""
+    players = boot.current_players(_store(spark, source_dir).snapshots)
+    return materialize(build_feature_table(build_history_dataset(spark, source_dir), players))
 
 
 def sort_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -335,23 +340,21 @@ def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
 def _holdout(spark: SparkSession, source_dir: str, settings: mdl.GBTSettings = mdl.GBTSettings()):
     """(model, split, feature table, history, players) for the holdout reports."""
     ft, history, players = _features(spark, source_dir)
-    store = _store(spark, source_dir)
-    model, split = holdout_model(spark, ft, [store.summaries, store.snapshots], settings=settings)
+    model, split = holdout_model(ft, settings=settings)
     return model, split, ft, history, players
 
 
 def train_model(spark: SparkSession, source_dir: str, settings: mdl.GBTSettings = mdl.GBTSettings()) -> DataFrame:
     """A one-row description of the fitted holdout model and its training error."""
     model, split = _holdout(spark, source_dir, settings)[:2]
-    gbt = model.stages[-1]
     train = split.where(~F.col("is_test"))
     scored = mdl.predict_points(model, train)
     return scored.agg(
         F.count(F.lit(1)).alias("n_train"),
         F.avg(F.abs(F.col("target_next_points") - F.col("predicted_points"))).alias("train_mae"),
     ).select(
-        F.lit(gbt.getNumTrees).cast("int").alias("n_trees"),
-        F.lit(gbt.totalNumNodes).cast("int").alias("total_nodes"),
+        F.lit(len(model.trees)).cast("int").alias("n_trees"),
+        F.lit(sum(2 * len(t.leaves) - 1 for t in model.trees)).cast("int").alias("total_nodes"),
         F.lit(settings.depth).cast("int").alias("max_depth"),
         F.lit(settings.learning_rate).alias("learning_rate"),
         F.lit(settings.subsample).alias("subsample"),
@@ -384,14 +387,13 @@ def walk_forward_folds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def walk_forward_validation(spark: SparkSession, source_dir: str, settings: mdl.GBTSettings = mdl.GBTSettings()) -> DataFrame:
-    store = _store(spark, source_dir)
-    cache = fold_model_cache(spark, [store.summaries, store.snapshots], "total_points", settings)
-    return mdl.walk_forward_validation(_features(spark, source_dir)[0], settings=settings, fit_fold=cache)
+    return mdl.walk_forward_validation(_features(spark, source_dir)[0], settings=settings)
 
 
 def _scored(spark: SparkSession, source_dir: str) -> DataFrame:
+    fixtures = materialize(next_fixture_map(spark, source_dir))  # fails here, before the fit, without an upcoming fixture
     model, _, ft, history, players = _holdout(spark, source_dir)
-    rows = scoring.scoring_rows(ft, next_fixture_map(spark, source_dir), players, history)
+    rows = scoring.scoring_rows(ft, fixtures, players, history)
     return mdl.predict_points(model, rows)
 
 
@@ -411,8 +413,8 @@ def write_predictions_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def predict_next_gameweek(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole prediction job; the ranked predictions are also saved as CSV."""
-    return prediction.run_predict(spark, source_dir, scratch_path(spark, "predictions"), show_top=0)
+    """The whole prediction job: the ranked predictions are saved as CSV and the top 15 printed."""
+    return prediction.run_predict(spark, source_dir, scratch_path(spark, "predictions"))
 
 
 def evaluate_models(spark: SparkSession, source_dir: str) -> DataFrame:

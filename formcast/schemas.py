@@ -196,13 +196,3 @@ FEATURE_TABLE_COLUMNS = (
         "target_next_points",
     ]
 )
-
-PREDICTION_COLUMNS = [
-    "rank",
-    "player_id",
-    "player_name",
-    "position",
-    "team_id",
-    "now_cost",
-    "predicted_points",
-]

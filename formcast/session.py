@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
-import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,11 +39,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        # Unset: fall back to a folder below the warehouse, which a cluster keeps on
-        # shared storage; setting it on the context makes every later step use it.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_formcast_checkpoints"
-        warnings.warn(f"{CHECKPOINT_CONF} is not set; using {root}", stacklevel=2)
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -65,23 +59,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-class MaterializeOnce:
-    """Checkpoint a frame the first time it is needed, then hand out the same copy.
-
-    For frames that only some code paths read repeatedly (training rows are read by
-    every fit, but no fit runs when a saved model is reused). Thread-safe, so
-    concurrent fits share one checkpoint.
-    """
-
-    def __init__(self, df: DataFrame):
-        self._df = df
-        self._done: DataFrame | None = None
-        self._lock = threading.Lock()
-
-    def get(self) -> DataFrame:
-        with self._lock:
-            if self._done is None:
-                self._done = materialize(self._df)
-            return self._done

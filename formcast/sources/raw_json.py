@@ -49,7 +49,8 @@ def _file_columns() -> list:
 
 
 def read_bootstrap_documents(spark: SparkSession, path: str) -> DataFrame:
-    docs = spark.read.schema(_BOOTSTRAP_DOC).option("multiLine", True).json(path)
+    """Game-state documents that list players; a cut-short one would empty its league."""
+    docs = spark.read.schema(_BOOTSTRAP_DOC).option("multiLine", True).json(path).where(F.col("elements").isNotNull())
     return docs.select("*", *_file_columns()).select(
         F.col("_doc_id").alias("snapshot_id"),
         "league_id",

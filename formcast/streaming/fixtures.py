@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from formcast.operators.fixtures import FIXTURE_COLUMNS, explode_fixtures, invalid_fixture_feeds, latest_valid_feed_keys
 from formcast.sources.responses import stream_table
-from formcast.streaming.tables import read_state, replace_partitions
+from formcast.streaming.tables import add_version, read_state, replace_partitions
 
 STATE = T.StructType(
     [
@@ -28,6 +28,9 @@ STATE = T.StructType(
 )
 
 
+KEY, VERSION = "league_id", ["feed_fetched_at", "feed_id"]
+
+
 def apply_fixture_batch(batch: DataFrame, table: str, quarantine: str, batch_id: int) -> None:
     """Apply one batch of feeds: quarantine invalid ones, replace leagues with newer lists.
 
@@ -40,9 +43,9 @@ def apply_fixture_batch(batch: DataFrame, table: str, quarantine: str, batch_id:
         bad = invalid_fixture_feeds(batch).withColumn("batch_id", F.lit(batch_id))
         replace_partitions(bad, quarantine, "batch_id")
         cand = latest_valid_feed_keys(batch)
-        # Versions in use: marker rows of the batch's leagues only (partition pruning).
+        # Versions in use: marker rows of the batch's leagues only.
         current = (
-            read_state(spark, table, STATE)
+            read_state(spark, table, STATE, KEY, VERSION)
             .join(cand.select("league_id"), "league_id", "left_semi")
             .where(F.col("fixture_seq").isNull())
             .groupBy("league_id")
@@ -58,14 +61,14 @@ def apply_fixture_batch(batch: DataFrame, table: str, quarantine: str, batch_id:
                                                          ["fixture_seq", "fixture_id", "event", "finished", "kickoff_time",
                                                           "team_h", "team_a", "team_h_score", "team_a_score"]]
         )
-        replace_partitions(rows.unionByName(marker).select(*STATE.fieldNames()), table, "league_id")
+        add_version(rows.unionByName(marker).select(*STATE.fieldNames()), table, KEY, VERSION)
     finally:
         batch.unpersist()
 
 
 def read_fixtures_table(spark: SparkSession, table: str) -> DataFrame:
     """The current fixtures of every league, in the columns of the batch parser."""
-    return read_state(spark, table, STATE).where(F.col("fixture_seq").isNotNull()).select(*FIXTURE_COLUMNS)
+    return read_state(spark, table, STATE, KEY, VERSION).where(F.col("fixture_seq").isNotNull()).select(*FIXTURE_COLUMNS)
 
 
 def start_fixture_stream(spark: SparkSession, source_dir: str, table: str, quarantine: str, checkpoint: str,

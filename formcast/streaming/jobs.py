@@ -36,10 +36,9 @@ def stream_player_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_player_history(spark: SparkSession, source_dir: str, cut=None) -> DataFrame:
-    """Store the history of responses fetched before ``cut``, merge the rest, twice.
+    """Store the history of responses fetched before ``cut``, then merge the rest.
 
-    ``cut`` defaults to the midpoint of the fetch times. The second merge of the
-    same responses demonstrates idempotence: it leaves the table unchanged.
+    ``cut`` defaults to the midpoint of the fetch times.
     """
     responses = read_element_summaries(spark, source_dir)
     if cut is None:
@@ -51,5 +50,4 @@ def upsert_player_history(spark: SparkSession, source_dir: str, cut=None) -> Dat
     after = responses.where(F.col("fetched_at") >= F.lit(cut))
     summaries.merge_summaries(spark, before, table)
     summaries.merge_summaries(spark, after, table)
-    summaries.merge_summaries(spark, after, table)
     return summaries.read_history_table(spark, table)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from formcast.operators.bootstrap import current_snapshot_keys, scan_bootstrap
 from formcast.sources.responses import stream_table
-from formcast.streaming.tables import read_state, replace_partitions
+from formcast.streaming.tables import add_version, read_state
 
 STATE = T.StructType(
     [
@@ -24,6 +24,7 @@ STATE = T.StructType(
     ]
 )
 
+KEY, VERSION = "league_id", ["fetched_at", "snapshot_id"]
 PLAYER_COLUMNS = ["id", "first_name", "second_name", "element_type", "team", "now_cost", "league_id", "fetched_at"]
 
 
@@ -37,9 +38,9 @@ def apply_snapshot_batch(batch: DataFrame, table: str) -> None:
     batch = batch.persist()
     try:
         cand = current_snapshot_keys(batch)
-        # Versions in use: marker rows of the batch's leagues only (partition pruning).
+        # Versions in use: marker rows of the batch's leagues only.
         current = (
-            read_state(spark, table, STATE)
+            read_state(spark, table, STATE, KEY, VERSION)
             .join(cand.select("league_id"), "league_id", "left_semi")
             .where(F.col("id").isNull())
             .groupBy("league_id")
@@ -65,13 +66,13 @@ def apply_snapshot_batch(batch: DataFrame, table: str) -> None:
             "snapshot_id",
             "league_id",
         )
-        replace_partitions(first.unionByName(marker).select(*STATE.fieldNames()), table, "league_id")
+        add_version(first.unionByName(marker).select(*STATE.fieldNames()), table, KEY, VERSION)
     finally:
         batch.unpersist()
 
 
 def read_players_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_state(spark, table, STATE).where(F.col("id").isNotNull()).select(*PLAYER_COLUMNS)
+    return read_state(spark, table, STATE, KEY, VERSION).where(F.col("id").isNotNull()).select(*PLAYER_COLUMNS)
 
 
 def start_snapshot_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str,

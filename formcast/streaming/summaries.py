@@ -1,20 +1,17 @@
 """Keep each player's current match rows up to date from a stream of summaries,
 and merge new summaries into a stored history table.
-
-The state table is bucketed by a hash of ``player_id`` (a partition column), so a
-batch rewrites only the buckets holding players it replaces: copy-on-write by
-bucket, which keeps the partition count fixed however many players there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formcast.operators.summaries import explode_history, latest_usable_responses
+from formcast.session import materialize
 from formcast.sources.responses import stream_table
-from formcast.streaming.tables import read_state, replace_partitions
+from formcast.streaming.tables import add_version, read_state
 
 STATE = T.StructType(
     [
@@ -29,19 +26,14 @@ STATE = T.StructType(
         T.StructField("goals_scored", T.IntegerType()),
         T.StructField("assists", T.IntegerType()),
         T.StructField("clean_sheets", T.IntegerType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
-MATCH_COLUMNS = [f.name for f in STATE.fields if f.name != "bucket"]
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(col: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+MATCH_COLUMNS = STATE.fieldNames()
+KEY, VERSION = "player_id", ["fetched_at"]
 
 
-def state_rows(responses: DataFrame, buckets: int) -> DataFrame:
+def state_rows(responses: DataFrame) -> DataFrame:
     """Match rows of the given responses plus one marker row (null ``match_seq``)
     per player recording the response in use, also for an empty history."""
     rows = explode_history(responses).select(*MATCH_COLUMNS)
@@ -51,10 +43,10 @@ def state_rows(responses: DataFrame, buckets: int) -> DataFrame:
         "fetched_at",
         *[F.lit(None).cast(STATE[c].dataType).alias(c) for c in MATCH_COLUMNS[3:]],
     )
-    return rows.unionByName(marker).withColumn("bucket", bucket_of("player_id", buckets))
+    return rows.unionByName(marker)
 
 
-def merge_summaries(spark: SparkSession, new_summaries: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_summaries(spark: SparkSession, new_summaries: DataFrame, table: str) -> None:
     """Merge responses into the state table by player.
 
     A player is replaced when the newest usable response among ``new_summaries`` is
@@ -62,35 +54,27 @@ def merge_summaries(spark: SparkSession, new_summaries: DataFrame, table: str, b
     change or disappear. Other players are untouched, and re-running the same merge
     changes nothing.
     """
-    cand = latest_usable_responses(new_summaries).withColumn("bucket", bucket_of("player_id", buckets))
-    # Only the buckets of candidate players are read (the semi-join on the partition
-    # column lets Spark prune the other bucket folders).
-    touched = cand.select("bucket").distinct()
-    state = read_state(spark, table, STATE).join(touched, "bucket", "left_semi")
+    state = read_state(spark, table, STATE, KEY, VERSION)
     in_use = state.where(F.col("match_seq").isNull()).select("player_id", F.col("fetched_at").alias("in_use_at"))
     newer = (
-        cand.join(in_use, "player_id", "left")
+        latest_usable_responses(new_summaries)
+        .join(in_use, "player_id", "left")
         .where(F.col("in_use_at").isNull() | (F.col("fetched_at") > F.col("in_use_at")))
         .select("player_id", "fetched_at", "history")
     )
-    fresh = state_rows(newer, buckets)
-    # Rewrite only the buckets that hold a replaced player.
-    rewritten = fresh.select("bucket").distinct()
-    kept = state.join(rewritten, "bucket", "left_semi").join(newer.select("player_id"), "player_id", "left_anti")
-    replace_partitions(kept.unionByName(fresh).select(*STATE.fieldNames()), table, "bucket")
+    add_version(state_rows(materialize(newer)), table, KEY, VERSION)
 
 
 def read_history_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_state(spark, table, STATE).where(F.col("match_seq").isNotNull()).select(*MATCH_COLUMNS)
+    return read_state(spark, table, STATE, KEY, VERSION).where(F.col("match_seq").isNotNull()).select(*MATCH_COLUMNS)
 
 
 def start_summary_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                         buckets: int = DEFAULT_BUCKETS):
+                         available_now: bool = True, max_files_per_trigger: int | None = None):
     src = stream_table(spark, source_dir, "element_summaries", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_summaries(batch.sparkSession, batch, table, buckets)
+        merge_summaries(batch.sparkSession, batch, table)
 
     writer = src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

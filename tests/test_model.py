@@ -6,8 +6,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from formcast.operators import boosting
 from formcast.operators import model as mdl
 from formcast.operators.scoring import rank_predictions
+from formcast.plans import jobs
 from formcast.plans.predict import run_predict
 from formcast.schemas import FEATURE_COLUMNS
 
@@ -54,6 +56,34 @@ def test_model_beats_mean_predictor_and_importances_sum_to_one(spark):
     assert all(imp[i].importance >= imp[i + 1].importance for i in range(26))
 
 
+def test_fit_does_not_depend_on_partitioning_or_size(spark):
+    frame = planted_frame(spark)
+    rows = frame.withColumn("label", F.col("target_next_points")).withColumn("model", F.lit(0))
+    few = mdl.GBTSettings(trees=4)
+
+    def predictions(model):
+        return {(r.player_id, r.match_seq): r.predicted_points for r in mdl.predict_points(model, frame).collect()}
+
+    one = predictions(boosting.fit_models(rows.coalesce(1), few)[0])
+    assert one == predictions(boosting.fit_models(rows.repartition(7), few)[0])
+    assert one == predictions(boosting.fit_models(rows.repartition(3), few, task_rows=10)[0])
+
+
+def test_model_reports_agree(spark, small_store):
+    split = jobs.train_test_split(spark, small_store)
+    n_rows, n_test = split.count(), split.where("is_test").count()
+    fitted = jobs.train_model(spark, small_store).first()
+    assert (fitted.n_trees, fitted.n_train) == (300, n_rows - n_test)
+    scored = jobs.predict_points(spark, small_store)
+    error = jobs.holdout_mae(spark, small_store).first()
+    assert (error.n_test, error.n_rows) == (n_test, n_rows)
+    assert abs(error.mae - scored.agg(F.avg(F.abs(F.col("label") - F.col("predicted_points")))).first()[0]) < 1e-9
+    importance = jobs.feature_importances(spark, small_store).collect()
+    assert len(importance) == 27 and abs(sum(r.importance for r in importance) - 1) < 1e-6
+    top = [r.player_id for r in jobs.top_predictions(spark, small_store).orderBy("rank").collect()]
+    assert top == [r.player_id for r in jobs.rank_predictions(spark, small_store).orderBy("rank").limit(15).collect()]
+
+
 def test_walk_forward_trains_on_earlier_weeks_only(spark):
     frame = planted_frame(spark).withColumn("total_points", F.col("target_next_points"))
     folds = mdl.walk_forward_folds(frame, min_test_rows=30).collect()
@@ -73,7 +103,7 @@ def test_fold_with_29_rows_is_skipped_and_30_kept(spark):
 
 def test_walk_forward_errors_are_finite(spark):
     frame = planted_frame(spark).withColumn("total_points", F.col("target_next_points"))
-    out = mdl.walk_forward_validation(frame, settings=REDUCED, first_gameweek=17, parallelism=3).collect()
+    out = mdl.walk_forward_validation(frame, settings=REDUCED, first_gameweek=17).collect()
     assert [r.test_gameweek for r in out] == [18, 19, 20]
     assert all(math.isfinite(r.mae) and r.mae >= 0 for r in out)
 

@@ -9,30 +9,24 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 SNIPPET = textwrap.dedent(
     """
-    import sys, warnings
+    import sys
     sys.path.insert(0, {repo!r})
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
-    from formcast.session import checkpoint_root, materialize
-    with warnings.catch_warnings(record=True) as caught:
-        warnings.simplefilter("always")
-        root = checkpoint_root(spark)
-    assert materialize(spark.range(3)).count() == 3
-    print("ROOT", root, len(caught))
+    from formcast.session import materialize
+    try:
+        materialize(spark.range(3))
+    except ValueError as error:
+        print("ERROR", error)
     """
 )
 
 
-def test_unset_checkpoint_folder_falls_back_below_the_warehouse(tmp_path):
+def test_unset_checkpoint_folder_is_an_error(tmp_path):
     conf_dir = tmp_path / "conf"
     conf_dir.mkdir()
-    env = dict(os.environ, SPARK_CONF_DIR=str(conf_dir))
     out = subprocess.run(
-        [sys.executable, "-c", SNIPPET.format(repo=REPO)], cwd=tmp_path, env=env,
+        [sys.executable, "-c", SNIPPET.format(repo=REPO)], cwd=tmp_path, env=dict(os.environ, SPARK_CONF_DIR=str(conf_dir)),
         capture_output=True, text=True, timeout=300,
     )
-    line = [x for x in out.stdout.splitlines() if x.startswith("ROOT")]
-    assert line, out.stderr[-2000:]
-    _, root, warned = line[0].split()
-    assert root.endswith("spark-warehouse/_formcast_checkpoints") and str(tmp_path) in root
-    assert warned == "1"
+    assert "ERROR set spark.checkpoint.dir" in out.stdout, out.stderr[-2000:]

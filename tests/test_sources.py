@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formcast.operators import fixtures as fx
-from formcast.schemas import FIXTURE_FEEDS, HISTORY
+from formcast.schemas import FIXTURE_FEEDS, HISTORY, HISTORY_COLUMNS
 from formcast.sources import history_csv
 from formcast.sources.responses import ResponseStore
 
@@ -62,6 +62,8 @@ FEEDS = [
     (5, 2, dt.datetime(2026, 9, 1), 200, "[]"),
     (6, 2, dt.datetime(2026, 9, 2), 200, '{"id":1}'),
     (7, 2, dt.datetime(2026, 9, 3), 200, '[{"id":1}, 3]'),
+    (10, 2, dt.datetime(2026, 9, 4), 200, '[{"id":1}] junk'),
+    (11, 2, dt.datetime(2026, 9, 4), 200, '[{"id":1}], [{"id":2}]'),
     (8, 3, dt.datetime(2026, 9, 3), 200, None),
     (9, 3, dt.datetime(2026, 9, 3), 200, '[{"id":9,"event":null,"finished":false,"kickoff_time":null,"team_h":5,"team_a":6}]'),
 ]
@@ -70,7 +72,7 @@ FEEDS = [
 def test_feed_reasons(spark):
     feeds = spark.createDataFrame(FEEDS, FIXTURE_FEEDS)
     reasons = {r.feed_id: r.reason for r in fx.invalid_fixture_feeds(feeds).collect()}
-    assert reasons == {2: "malformed", 3: "status", 4: "status", 6: "malformed", 7: "malformed", 8: "empty"}
+    assert reasons == {2: "malformed", 3: "status", 4: "status", 6: "malformed", 7: "malformed", 8: "empty", 10: "malformed", 11: "malformed"}
 
 
 def test_latest_valid_feed_per_league(spark):
@@ -93,7 +95,7 @@ def test_store_reads_json_lines(spark):
     spark.createDataFrame([], "player_id BIGINT").write.json(f"{folder}/element_summaries.json")
     store = ResponseStore.open(spark, folder, fmt="json")
     assert store.feeds.schema == FIXTURE_FEEDS
-    assert sorted(r.feed_id for r in store.feeds.collect()) == list(range(1, 10))
+    assert sorted(r.feed_id for r in store.feeds.collect()) == list(range(1, 12))
     assert store.feeds.where(F.col("body").isNull()).count() == 2
 
 
@@ -124,3 +126,31 @@ def test_predictions_csv_lists_players_in_rank_order(spark):
             ranks += [int(line.split(",")[0]) for line in fh.read().splitlines()[1:]]
     assert ranks == list(range(1, 41))
     assert sorted(history_csv.read_predictions_csv(spark, path).collect()) == sorted(ranked.collect())
+
+
+HEADER = "player_id,player_name,position,team_id,gameweek,total_points,minutes,was_home,opponent_team,goals_scored,assists,clean_sheets"
+
+
+def test_original_csv_keeps_file_order_and_names(spark, tmp_path):
+    # Made-up rows: two matches in one gameweek, a quoted name with a line break, a null.
+    lines = [HEADER, '7," O""Neil,\nJr ",3,1,4,2,90.0,True,2,0,0,1', "8,Li,4,2,1,5,,False,1,1,0,0", '7," O""Neil,\nJr ",3,1,4,9,45.0,False,3,1,0,0']
+    (tmp_path / "h.csv").write_text("\n".join(lines) + "\n")
+    rows = sorted(history_csv.import_history_csv(spark, str(tmp_path / "h.csv")).collect(), key=lambda r: (r.player_id, r.match_seq))
+    assert [(r.player_id, r.match_seq, r.total_points, r.minutes, r.was_home) for r in rows] == [
+        (7, 0, 2, 90, True), (7, 1, 9, 45, False), (8, 0, 5, None, False)
+    ]
+    assert rows[0].player_name == ' O"Neil,\nJr '
+
+
+@pytest.mark.parametrize("line", ["8,Li,4,2,1,5,90.5,False,1,1,0,0", "8,Li,4,2,1,5,90", "8,Li,4,2,1,x,90,False,1,1,0,0"])
+def test_bad_original_csv_fails_even_a_count(spark, tmp_path, line):
+    (tmp_path / "h.csv").write_text(f"{HEADER}\n{line}\n")
+    with pytest.raises(Exception):
+        history_csv.import_history_csv(spark, str(tmp_path / "h.csv")).count()
+
+
+@pytest.mark.parametrize("line", ["8,Li,4,2,1,5,90,false,1,1,0,0,x", "8,Li,4,2"])
+def test_bad_history_csv_fails_even_a_count(spark, tmp_path, line):
+    (tmp_path / "h.csv").write_text(f"{','.join(HISTORY_COLUMNS)}\n{line}\n")
+    with pytest.raises(Exception):
+        history_csv.read_history_csv(spark, str(tmp_path / "h.csv")).count()

@@ -10,7 +10,7 @@ from formcast.operators.bootstrap import current_players
 from formcast.operators.fixtures import parse_fixture_feeds
 from formcast.operators.summaries import flatten_history
 from formcast.sources.responses import ResponseStore
-from formcast.streaming import fixtures, players, summaries
+from formcast.streaming import fixtures, players, summaries, tables
 from formcast.streaming.jobs import upsert_player_history
 from tests.compare import normalize
 
@@ -69,13 +69,40 @@ def test_summary_stream_resumes_with_late_rows(spark, odd_store):
     store, files = split_store(odd_store, "element_summaries", 6)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     land(store, "element_summaries", files[:4])
-    summaries.start_summary_stream(spark, store, f"{out}/h", f"{out}/_ck", max_files_per_trigger=2, buckets=8).awaitTermination()
+    summaries.start_summary_stream(spark, store, f"{out}/h", f"{out}/_ck", max_files_per_trigger=2).awaitTermination()
     land(store, "element_summaries", files[4:])
-    summaries.start_summary_stream(spark, store, f"{out}/h", f"{out}/_ck", max_files_per_trigger=1, buckets=8).awaitTermination()
+    summaries.start_summary_stream(spark, store, f"{out}/h", f"{out}/_ck", max_files_per_trigger=1).awaitTermination()
     want = flatten_history(ResponseStore.open(spark, odd_store).summaries).select(*summaries.MATCH_COLUMNS)
     assert rows(summaries.read_history_table(spark, f"{out}/h")) == rows(want)
 
 
+def test_interrupted_and_repeated_merges_lose_nothing(spark, odd_store):
+    responses = ResponseStore.open(spark, odd_store).summaries
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/h"
+    early = responses.where(F.col("fetched_at") < F.to_timestamp(F.lit("2026-10-01")))
+    summaries.merge_summaries(spark, early, table)
+    before = rows(summaries.read_history_table(spark, table))
+    # A batch that stopped while writing: its folder has rows but no completion mark.
+    summaries.merge_summaries(spark, responses, table)
+    os.rename(f"{table}/00000001-part/_SUCCESS", f"{table}/00000001-part/_stopped")
+    assert rows(summaries.read_history_table(spark, table)) == before
+    want = rows(flatten_history(responses).select(*summaries.MATCH_COLUMNS))
+    for _ in range(2):
+        summaries.merge_summaries(spark, responses, table)
+        assert rows(summaries.read_history_table(spark, table)) == want
+
+
+def test_whole_state_versions_keep_every_player(spark, odd_store, monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_PER_STATE", 2)
+    responses = ResponseStore.open(spark, odd_store).summaries
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/h"
+    for day in ["2026-09-01", "2026-10-01", "2026-11-01", "2027-02-01"]:
+        summaries.merge_summaries(spark, responses.where(F.col("fetched_at") < F.to_timestamp(F.lit(day))), table)
+    assert any(name.endswith("-whole") for name in os.listdir(table))
+    want = flatten_history(responses).select(*summaries.MATCH_COLUMNS)
+    assert rows(summaries.read_history_table(spark, table)) == rows(want)
+
+
 def test_upsert_equals_rebuild_for_any_cut(spark, odd_store):
     want = rows(flatten_history(ResponseStore.open(spark, odd_store).summaries).select(*summaries.MATCH_COLUMNS))
     for cut in ["2026-09-01 00:00:00", "2027-01-10 00:00:00"]:
