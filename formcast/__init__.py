@@ -3,7 +3,7 @@ player points on Apache Spark.
 
 Stored API responses (game-state snapshots, fixture lists and per-player summaries)
 are flattened into a player-by-match history; window functions and joins derive
-rolling form, season and opponent-strength features; MLlib gradient-boosted trees
+rolling form, season and opponent-strength features; gradient-boosted trees
 are fitted, evaluated by holdout and walk-forward validation, and used to rank
 players by predicted points for the next gameweek.
 

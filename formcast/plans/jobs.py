@@ -405,6 +405,14 @@ def top_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.top_predictions(_scored(spark, source_dir))
 
 
+def forecast_remaining_gameweeks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every player's predicted points in each remaining gameweek of the season."""
+    upcoming = materialize(upcoming_fixtures(spark, source_dir))
+    model, _, ft, history, players = _holdout(spark, source_dir)
+    rows = materialize(scoring.scoring_rows(ft, fx.next_fixture_map(fx.next_gameweek_fixtures(upcoming)), players, history))
+    return prediction.forecast_gameweeks(rows, upcoming, history, model)
+
+
 def write_predictions_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save the ranked predictions as CSV in rank order and read the file back."""
     path = scratch_path(spark, "predictions-csv")

@@ -125,3 +125,16 @@ def test_equal_scores_rank_by_player_id(spark):
         "player_id BIGINT, player_name STRING, position INT, team_id BIGINT, now_cost DOUBLE, predicted_points DOUBLE",
     )
     assert [(r.rank, r.player_id) for r in rank_predictions(scored).orderBy("rank").collect()] == [(1, 2), (2, 1), (3, 3)]
+
+
+def test_forecast_of_all_gameweeks_agrees_with_the_ranking(spark, small_store):
+    forecast = jobs.forecast_remaining_gameweeks(spark, small_store).collect()
+    upcoming = jobs.upcoming_fixtures(spark, small_store).collect()
+    weeks = sorted({f.event for f in upcoming})
+    ranked = {r.player_id: r.predicted_points for r in jobs.rank_predictions(spark, small_store).collect()}
+    assert sorted((r.player_id, r.gameweek) for r in forecast) == sorted((p, w) for p in ranked for w in weeks)
+    for r in forecast:
+        fixtures = {f.fixture_id for f in upcoming if f.event == r.gameweek and r.team_id in (f.team_h, f.team_a)}
+        assert r.n_fixtures == len(fixtures) and (r.n_fixtures or r.predicted_points == 0)
+        if r.gameweek == weeks[0] and r.n_fixtures == 1:
+            assert abs(r.predicted_points - ranked[r.player_id]) < 1e-9
