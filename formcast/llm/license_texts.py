@@ -76,3 +76,33 @@ LICENSE_NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
 ]
+
+# Licence id and digest of the canonical form of longer full texts. Texts with an appendix on
+# how to apply them are listed with it, and without it with and without their closing line.
+LICENSE_DIGESTS = [
+    ("Apache-2.0", "75acde0fb516a7ba4597dfc23680cf78281f7fae7f3b74a78e06ef83c1c375c6"),
+    ("Apache-2.0", "f9138026e58bdb767e6c6e974637ff9aacbaedf2695e30fef144e5d7d84448ff"),
+    ("Apache-2.0", "6fb8411669deea22294b6190fad00b8e39899d0b7b6c5cf97a3b15b47e129c38"),
+    ("Artistic-1.0-Perl", "e963bc30f4d3c45f45030c34409ee37315564625649c1394e32bb5ddd99e01b2"),
+    ("CC0-1.0", "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e"),
+    ("GFDL-1.2-only", "f416312175fb5ff91a3e261e92c7c7bbb67fac12942bd339a60c8f95d1c6c974"),
+    ("GFDL-1.3-only", "19cac36ea8529518168d682c289ece709d150829da6677b208325faa1b8904d6"),
+    ("GPL-1.0-only", "cbe87a21b282ccc35558374c43beaa0c00fe350140b33b29be0061f0ea7ae69e"),
+    ("GPL-1.0-only", "9679cb8f8a7c25e849b925136d793d1bec010b8b9270e6ba898e2cefcb3e1f6d"),
+    ("GPL-1.0-only", "37a8d6ceffb74a4cd60be1028e4d7d9cc0b1682c4aa3c1d9efd628dc5460f60b"),
+    ("GPL-2.0-only", "bc20624d3ab6b1b0687a0ee80bda9a228efdb90fa846e25d3e6d191b507a779e"),
+    ("GPL-2.0-only", "34cacbc5d4c8288f220e8dfade5276e6f76704f67150b4388c9ed3e3ff88cd90"),
+    ("GPL-2.0-only", "f1412332f5361d2a392bb637c3844ed3a32b7d701ac0e7abacce50b34a9a3afb"),
+    ("GPL-3.0-only", "2519c4e0ce34687640dbcac7ad5de7b74272c01dd16d0cdb77afcbec7f9a1021"),
+    ("GPL-3.0-only", "ac6b52d57c0104e687039148f7b8e370e04c9bb5705bb786f8ef814eb65e8636"),
+    ("GPL-3.0-only", "092a7f3b82e6c22949b46388bca99e725b6e756f1c2b1e3f575447fbd44b6191"),
+    ("LGPL-2.0-only", "ce7d9f2bea25b28730a1811db0685e0770fd1a942e954e833f504b9824369935"),
+    ("LGPL-2.0-only", "96c47047421b3be5cae9a68c75f37fdcf07945fba0a1d6db6a3b57f9c70f75a0"),
+    ("LGPL-2.0-only", "3c503e1843d56bee44590ba959b2a745cf954688aa5dd285043d139d8c3e6cd6"),
+    ("LGPL-2.1-only", "9f8d7332235c166d3b616292e74b4cb5398d867330bd3dc549d21010663c2089"),
+    ("LGPL-2.1-only", "a6742add8db4ff9ba6917da0bd1f95927436acfd65ae81933f1e9a859d38d9fa"),
+    ("LGPL-2.1-only", "d00d08192018b2217de04b223449941a18a7cb07d0c025393948065a12eb0fb2"),
+    ("LGPL-3.0-only", "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be"),
+    ("MPL-1.1", "cbbde7eeab9b4d180dc00b34252f800e97fb1cddbab38ed8c0c73b956dc2cbf6"),
+    ("MPL-2.0", "f82071285728ca3ec7685ee9bc4acdae0b8267142a4d20b8f1805eabedb4a98a"),
+]

@@ -3,7 +3,8 @@
 A text is brought into a canonical form (case, punctuation, copyright lines and
 equivalent spellings do not count) and its digest is looked up among those of known
 licences. Two units of a document are looked up: the whole text, and each line of it,
-since a one-line notice is an entire text of its own.
+since a one-line notice is an entire text of its own. In a whole text, its title, the
+numbering of conditions and the names of holders do not count either.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.expressions import let
-from formcast.llm.license_texts import LICENSE_NOTICES, LICENSE_TEXTS
+from formcast.llm.license_texts import LICENSE_DIGESTS, LICENSE_NOTICES, LICENSE_TEXTS
 
 # Spellings that make no difference, in folded text, and what they are replaced by.
 EQUIVALENT_SPELLINGS = [
@@ -25,8 +26,36 @@ EQUIVALENT_SPELLINGS = [
     ("recognis", "recogniz"),
     ("favour", "favor"),
     ("honour", "honor"),
+    ("https", "http"),
+]
+# Lines that name a holder, or a place for one, and the reservation that follows them.
+COPYRIGHT_LINE = (
+    r"(?im)^[^\p{L}\p{N}\n]*(?:(?:©|(?:portions )?copyright *(?:\(c\)|©|[\[<{])|(?:copyright|\(c\))(?=[^\n]*\b(?:19|20)[0-9]{2}))[^\n]*"
+    r"|all rights reserved[^\p{L}\p{N}\n]*)$"
+)
+_TITLE_WORD = (
+    "(?:(?:the|a|mit|expat|x11|isc|0bsd|bsd|new|modified|revised|simplified|original|freebsd|or|zero|two|three|clause|style|[023]|software|license) )"
+)
+# Parts of a whole folded text that make no difference, and what they are replaced by.
+REPLACEABLE_PARTS = [
+    (rf"^{_TITLE_WORD}*?license {_TITLE_WORD}*", ""),
+    (r"^copyright .{1,80}? (?=permission is hereby|permission to use|redistribution and use)", ""),
+    (r"\b(?:[1-4]|[a-d]|i{1,3}) (?=redistributions |neither the name |the names? )", ""),
+    (r"\bneither the names? .{1,200}? nor the names of (?:its |their |his |her |any |the |other )*contributors", "neither holder nor contributors"),
+    (r"\bnon infringement\b", "noninfringement"),
+    (r"\bsub licens", "sublicens"),
+    (r"\bprovided by .{1,200}? as is and any express", "provided by holder as is and any express"),
+    (r"\bas is and .{1,80}? disclaims? all warranties", "as is and holder disclaims all warranties"),
+    (r"\bin no event shall .{1,200}? be liable", "in no event shall holder be liable"),
+    (r"\bpermission notice including the next paragraph shall", "permission notice shall"),
+    # Changes that the Free Software Foundation made to its addresses, links and examples.
+    (r"\b(?:51 franklin|59 temple|675 mass)[a-z0-9 ]{1,40}? (?:boston|cambridge) ma [0-9 ]{5,10} ?usa ", ""),
+    (r"\bhttp fsf org (?=everyone is permitted)", ""),
+    (r"\bif not (?:see http www gnu org licenses|write to the free software foundation inc)\b", "if not see the foundation"),
+    (r"\bmoe ghoul\b", "ty coon"),
+    (r"\buse the gnu library general public license instead\b", "use the gnu lesser general public license instead"),
+    (r"\bgnu org philosophy why not lgpl\b", "gnu org licenses why not lgpl"),
 ]
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©)(?=[^\n]*[0-9©]|[^\n]*\(c\))[^\n]*$"
 
 
 def canonical_lines(text: Column) -> Column:
@@ -38,14 +67,18 @@ def canonical_lines(text: Column) -> Column:
 
 
 def whole_digest(lines: Column) -> Column:
-    return F.sha2(F.array_join(lines, " "), 256)
+    whole = F.array_join(lines, " ")
+    for part, replacement in REPLACEABLE_PARTS:
+        whole = F.regexp_replace(whole, part, replacement)
+    return F.sha2(whole, 256)
 
 
-def known_licenses(spark, texts=LICENSE_TEXTS, notices=LICENSE_NOTICES) -> DataFrame:
+def known_licenses(spark, texts=LICENSE_TEXTS, notices=LICENSE_NOTICES, digests=LICENSE_DIGESTS) -> DataFrame:
     """``known_digest`` and ``license`` of each known text (with and without its title) and notice."""
     rows = [(name, text) for name, _, text in texts] + [(name, f"{title}\n{text}") for name, title, text in texts] + list(notices)
     known = spark.createDataFrame(rows, "license string, text string")
-    return known.select("license", whole_digest(canonical_lines(F.col("text"))).alias("known_digest")).distinct()
+    known = known.select("license", whole_digest(canonical_lines(F.col("text"))).alias("known_digest"))
+    return known.unionByName(spark.createDataFrame(digests, "license string, known_digest string")).distinct()
 
 
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
