@@ -33,7 +33,8 @@ SMOOTHING = 0.02
 FLOOR = 1e-200
 
 # Elements that never hold readable text, and those that flow within a line.
-HIDDEN = "script|style|head|title|noscript|template|textarea|iframe|object|svg|math|select|canvas|audio|video"
+HIDDEN = "script|style|title|noscript|template|textarea|iframe|object|svg|math|select|canvas|audio|video"
+CODE = frozenset(("script", "style"))
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label link mark meta q s samp small span"
     " strike strong sub sup time tt u var wbr".split()
@@ -42,10 +43,17 @@ VOID = frozenset("area base col embed hr param source track".split())
 # An element of each kind ends an open one of the same kind.
 SIBLINGS = {tag: frozenset(kind) for kind in (["li"], ["dt", "dd"], ["tr"], ["td", "th"]) for tag in kind}
 
-_MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/a-z][^>]*(?:>|\Z)",
-    re.IGNORECASE | re.DOTALL,
+# Where a hidden element without its closing tag ends.
+BLOCK = (
+    "body|address|article|aside|blockquote|center|dd|details|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section"
+    "|table|tbody|td|th|tr|ul"
 )
+
+_QUOTED = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
+_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)({HIDDEN})(?=[\s/>])(?:{_QUOTED}>|[^>]*(?:>|\Z))", re.IGNORECASE | re.DOTALL)
+_CODE_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)", re.IGNORECASE) for tag in CODE}
+_BLOCK = re.compile(rf"</?(?:{BLOCK})(?=[\s/>])", re.IGNORECASE)
+_MARKUP = re.compile(rf"<(/?)([a-z][^\s/>]*)({_QUOTED})>|<[!?/a-z][^>]*(?:>|\Z)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|data-part)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[a-z]+")
 
@@ -62,6 +70,51 @@ class Node:
     linked: int = 0
 
 
+def _is_empty_element(tag: str) -> bool:
+    """Whether a tag closes itself; a slash that ends an unquoted value does not."""
+    last = tag.split()[-1]
+    return last.endswith("/>") and ("=" not in last or last[-3] in "\"'")
+
+
+def _without_hidden(html: str) -> str:
+    """``html`` with an empty comment for each comment and hidden element.
+
+    Code without its closing tag goes on to the end of the page, other hidden elements
+    without theirs to the next block.
+    """
+    cuts: list[list[int]] = []
+    unclosed: list[tuple[str, int]] = []
+    end = 0
+    while markup := _HIDDEN.search(html, end):
+        end = markup.end()
+        closing, tag = markup.group(1), (markup.group(2) or "").lower()
+        if closing:
+            depth = next((i for i in range(len(unclosed) - 1, -1, -1) if unclosed[i][0] == tag), None)
+            if depth is not None:
+                cuts[unclosed[depth][1]][1] = end
+                del unclosed[depth:]
+                continue
+        elif tag and not _is_empty_element(markup.group()):
+            if tag in CODE:
+                code_end = _CODE_END[tag].search(html, end)
+                end = code_end.end() if code_end else len(html)
+            else:
+                unclosed.append((tag, len(cuts)))
+        cuts.append([markup.start(), end])
+    # From the last one on, so that no part of the page is searched twice.
+    limit = stop = len(html)
+    for _, i in reversed(unclosed):
+        block = _BLOCK.search(html, cuts[i][1], limit)
+        stop = block.start() if block else stop
+        limit, cuts[i][1] = cuts[i][0], stop
+    shown, end = [], 0
+    for start, stop in cuts:
+        if start >= end:
+            shown.append(html[end:start])
+        end = max(end, stop)
+    return "<!---->".join([*shown, html[end:]])
+
+
 def parse_page(html: str | None) -> list[Node]:
     """The page's nodes in page order, each after its parent. Broken and cut markup is tolerated."""
     nodes = [Node("#root", -1, [], "page")]
@@ -88,13 +141,15 @@ def parse_page(html: str | None) -> list[Node]:
             if tag in limits:
                 return
 
+    html = _without_hidden(html or "")
     end = 0
-    for markup in _MARKUP.finditer(html or ""):
+    for markup in _MARKUP.finditer(html):
         if markup.start() > end:
             add_text(html[end : markup.start()])
         end = markup.end()
-        closing, tag, attributes = markup.group(2), (markup.group(3) or "").lower(), markup.group(4)
-        if not tag:
+        closing, tag, attributes = markup.group(1), (markup.group(2) or "").lower(), markup.group(3)
+        # The head holds hidden elements only, and its tags may be left out.
+        if not tag or tag == "head":
             continue
         if tag in INLINE:
             if tag == "a":
@@ -117,7 +172,7 @@ def parse_page(html: str | None) -> list[Node]:
         if tag not in VOID:
             nodes.append(Node(tag, open_nodes[-1], [f"<{tag}{'' if names else '/'}>", *sorted(names)], part))
             open_nodes.append(len(nodes) - 1)
-    if html and end < len(html):
+    if end < len(html):
         add_text(html[end:])
     for node in nodes:
         if node.tag == "#text":

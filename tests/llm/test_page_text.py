@@ -17,6 +17,13 @@ PAGES = [
     ("no markup at all", "no markup at all"),
     ("<div class='cookie-notice'>We use cookies</div><p>Text.</p><!-- <p>hidden</p> -->", "Text."),
     ("<article><p>a<", "a<"),
+    ("<html><head><title>no</title><meta charset=utf-8><body><article><p>open head</p></article>", "open head"),
+    ("<head><title>no<body><article><p>open title</p></article>", "open title"),
+    ("<article><p>a</p><svg class='x'/><p>b</p><iframe src='/v' /><p>c</p></article>", "a\n\nb\n\nc"),
+    ("<article><p>a</p><iframe src=/v/>no</iframe><p>b</p></article>", "a\n\nb"),
+    ("<article><video-player></video-player><p>custom</p></article>", "custom"),
+    ("<article><p>a</p><video src='v'>no<p>b</p><video>no</video><p>c</p></article>", "a\n\nb\n\nc"),
+    ("<article><p>a</p><svg><svg></svg><text>no</text></svg><p>b</p><script>var t='<p>no</p>'", "a\n\nb"),
     ("", ""),
     (None, ""),
     ("<article>" + "<div>" * 3000 + "<p>deep</p>", "deep"),
