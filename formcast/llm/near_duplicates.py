@@ -197,6 +197,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id."""
+    """``docs`` with one document of each component: the one with the smallest id.
+
+    Of rows sharing an id one is kept; rows without an id all stay.
+    """
     dropped = near_duplicates(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti")
+    own_row = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("_row", own_row).dropDuplicates(["doc_id", "_row"]).select(*docs.columns)

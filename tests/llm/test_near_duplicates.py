@@ -51,3 +51,9 @@ def test_repeated_and_missing_ids_and_empty_tables(spark):
     assert sorted(r.component_id for r in nd.near_duplicates(docs).collect()) == [1, 1, 1, 1, 4]
     assert sorted((r.doc_id or 0) for r in nd.drop_near_duplicates(docs).collect()) == [0, 1, 4]
     assert nd.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_a_repeated_document_is_kept(spark):
+    rows = [(1, "one two three four five six"), (1, "one two three four five six"), (2, "one two three four five six"), (3, "other"), (None, ""), (None, "")]
+    kept = nd.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 1, 3]
