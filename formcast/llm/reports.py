@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm import decontamination, language, licenses, near_duplicates, packing, page_text, quality, secrets, sharding, toxicity
+from formcast.llm import alignment, decontamination, language, licenses, near_duplicates, packing, page_text, quality, secrets, sharding, toxicity
+from formcast.session import materialize, scratch_path
 
 SHARDS = 24
 
@@ -22,6 +23,11 @@ def tokenizer_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{store_dir}/{name}.parquet")
 
@@ -129,3 +135,18 @@ def document_components(spark: SparkSession, store_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, store_dir: str) -> DataFrame:
     """The known licence that each document is, and those that its lines name."""
     return licenses.find_licenses(_table(spark, store_dir, "documents"), licenses.known_licenses(spark))
+
+
+def document_alignments(spark: SparkSession, store_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer overlap in each document."""
+    docs = _table(spark, store_dir, "documents")
+    aligned = alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    written = F.array_join(F.transform("groups", lambda g: F.concat(F.array_join(g["a"], ","), F.lit("|"), F.array_join(g["b"], ","))), ";")
+    path = scratch_path(spark, "alignment")
+    aligned.select(
+        "doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), F.size("links").cast("long").alias("n_links"),
+        F.when(F.col("n_a") > 0, F.sha2(written, 256)).otherwise("").alias("groups_sha256"), "links",
+    ).write.parquet(path)
+    stored = spark.read.parquet(path)
+    weights = alignment.weigh_links(stored, materialize(alignment.count_links(stored)))
+    return stored.drop("links").join(weights, "doc_id", "left").na.fill(0, ["n_best", "count_sum"])
