@@ -9,6 +9,7 @@ sides end cut the text into groups.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +20,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from formcast.llm.byte_tokenizer import ByteTokenizer
+from formcast.llm.joins import COMMON_KEYS, join_counted
 
 # Characters of text that are aligned at once; a longer text is aligned alone.
 BATCH_CHARACTERS = 1_000_000
-# Token pairs whose counts are broadcast, at most.
-COMMON_PAIRS = 1 << 17
 
 _ALIGNED = (
     "doc_id {}, n_a long, n_b long, groups array<struct<a: array<int>, b: array<int>>>, links array<struct<a: int, b: int>>"
@@ -53,7 +53,7 @@ def piece_encoder(model: bytes) -> Encoder:
 
 def _positions(ids: list[list[int]], token_bytes: dict[int, bytes]) -> pd.DataFrame:
     """All tokens of a batch with their document and byte range, counted over the joined texts."""
-    token = np.fromiter((i for found in ids for i in found), dtype=np.int32, count=sum(map(len, ids)))
+    token = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=sum(map(len, ids)))
     lengths = np.zeros(max(token_bytes) + 1, dtype=np.int64)
     lengths[list(token_bytes)] = [len(b) for b in token_bytes.values()]
     end = lengths[token].cumsum()
@@ -138,17 +138,10 @@ def count_links(aligned: DataFrame) -> DataFrame:
     return pairs.join(most, "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
-def weigh_links(aligned: DataFrame, counts: DataFrame, common_pairs: int = COMMON_PAIRS) -> DataFrame:
+def weigh_links(aligned: DataFrame, counts: DataFrame, common_pairs: int = COMMON_KEYS) -> DataFrame:
     """Per document with links: how many have the best pair of their ``b``, and the sum of their pairs' counts.
 
-    ``aligned`` and ``counts`` (of :func:`count_links`) are read several times, so pass
-    stored tables. Pairs with more than one in ``common_pairs`` of all links, of which there
-    can't be more than that number, are broadcast; the links of the others, none of them
-    frequent, are joined by a shuffle.
+    ``aligned`` and ``counts`` (of :func:`count_links`) are read several times, so pass stored tables.
     """
-    common = F.col("n") * common_pairs > counts.select(F.sum("n")).scalar()
-    frequent, rare = F.broadcast(counts.where(common)), counts.where(~common)
-    links = aligned.select("doc_id", F.inline("links"))
-    weighed = [links.join(frequent, ["a", "b"]), links.join(frequent, ["a", "b"], "left_anti").join(rare, ["a", "b"])]
-    sums = [part.groupBy("doc_id").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum")) for part in weighed]
-    return sums[0].unionByName(sums[1]).groupBy("doc_id").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    links = join_counted(aligned.select("doc_id", F.inline("links")), counts, ["a", "b"], common_pairs)
+    return links.groupBy("doc_id").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum"))

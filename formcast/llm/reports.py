@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm import alignment, decontamination, language, licenses, near_duplicates, packing, page_text, quality, secrets, sharding, toxicity
+from formcast.llm import alignment, decontamination, language, licenses, near_duplicates, packing, page_text, quality, secrets, sharding, toxicity, warc
 from formcast.session import materialize, scratch_path
 
 SHARDS = 24
@@ -150,3 +150,17 @@ def document_alignments(spark: SparkSession, store_dir: str) -> DataFrame:
     stored = spark.read.parquet(path)
     weights = alignment.weigh_links(stored, materialize(alignment.count_links(stored)))
     return stored.drop("links").join(weights, "doc_id", "left").na.fill(0, ["n_best", "count_sum"])
+
+
+def archived_pages(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Write all web pages to WARC archives that store each payload once, and describe the records read back."""
+    pages, path = _table(spark, store_dir, "pages"), scratch_path(spark, "archives")
+    warc.write_archives(pages, path)
+    records = warc.read_archives(spark, path)
+    key = pages.schema["page_id"].dataType
+    # The digest of a stored payload is taken anew.
+    digest = F.coalesce(warc.payload_digest(F.col("payload")), "payload_digest")
+    return records.select(
+        F.col("page_id").cast(key).alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type",
+        F.col("refers_to").cast(key).alias("refers_to"),
+    )

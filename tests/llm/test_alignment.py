@@ -69,7 +69,7 @@ def test_weights_do_not_depend_on_which_pairs_are_broadcast(spark):
     for (_, b), times in n.items():
         most[b] = max(most[b], times)
     want = {i: (sum(n[k] == most[k[1]] for k in links), sum(n[k] for k in links)) for i, (*_, links) in enumerate(truth) if links}
-    for common in (1, 50, alignment.COMMON_PAIRS):
+    for common in (1, 50, alignment.COMMON_KEYS):
         assert {r.doc_id: (r.n_best, r.count_sum) for r in alignment.weigh_links(aligned, counts, common).collect()} == want
 
 
