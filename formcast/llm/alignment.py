@@ -15,6 +15,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,37 +26,42 @@ from formcast.llm.joins import COMMON_KEYS, join_counted
 # Characters of text that are aligned at once; a longer text is aligned alone.
 BATCH_CHARACTERS = 1_000_000
 
-_ALIGNED = (
-    "doc_id {}, n_a long, n_b long, groups array<struct<a: array<int>, b: array<int>>>, links array<struct<a: int, b: int>>"
-)
-_GROUP = pa.struct([("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))])
+_ALIGNED = "doc_id {}, n_a long, n_b long, n_groups long, groups string, links array<struct<a: int, b: int>>"
 _LINK = pa.struct([("a", pa.int32()), ("b", pa.int32())])
 
-Encoder = tuple[Callable[[str], list[int]], dict[int, bytes]]
+
+class Encoder:
+    """Turns a text into token ids; ``token_bytes`` holds the bytes of each id."""
+
+    def __init__(self, encode: Callable[[str], list[int]], token_bytes: dict[int, bytes]) -> None:
+        self.encode = encode
+        self.token_bytes = [token_bytes.get(i, b"") for i in range(max(token_bytes) + 1)]
+        self.lengths = np.array([len(token) for token in self.token_bytes])
+
+    def join(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.token_bytes.__getitem__, ids))
 
 
 def byte_level_encoder(tokenizer_json: str) -> Encoder:
-    """Ids and token bytes of a byte-level tokenizer, for the text behind one space."""
+    """A byte-level tokenizer, for the text behind one space."""
     tokenizer = ByteTokenizer(tokenizer_json)
-    return lambda text: tokenizer.encode(" " + text), tokenizer.token_bytes
+    return Encoder(lambda text: tokenizer.encode(" " + text), tokenizer.token_bytes)
 
 
 def piece_encoder(model: bytes) -> Encoder:
-    """Ids and token bytes of a SentencePiece model, which puts a space before the text itself."""
+    """A SentencePiece model, which puts a space before the text itself."""
     pieces = SentencePieceProcessor(model_proto=model)
 
     def piece_bytes(i: int) -> bytes:
         piece = pieces.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    return pieces.encode, {i: piece_bytes(i) for i in range(pieces.vocab_size())}
+    return Encoder(pieces.encode, {i: piece_bytes(i) for i in range(pieces.vocab_size())})
 
 
-def _positions(ids: list[list[int]], token_bytes: dict[int, bytes]) -> pd.DataFrame:
+def _positions(ids: list[list[int]], lengths: np.ndarray) -> pd.DataFrame:
     """All tokens of a batch with their document and byte range, counted over the joined texts."""
     token = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=sum(map(len, ids)))
-    lengths = np.zeros(max(token_bytes) + 1, dtype=np.int64)
-    lengths[list(token_bytes)] = [len(b) for b in token_bytes.values()]
     end = lengths[token].cumsum()
     return pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), [len(found) for found in ids]), "token": token, "start": end - lengths[token], "end": end})
 
@@ -74,30 +80,32 @@ def _lists(starts: np.ndarray, total: int, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(starts, total), pa.int32()), values)
 
 
-def align_texts(texts: list[str], encode_a: Encoder, encode_b: Encoder) -> list[pa.Array]:
-    """Per text: number of tokens on each side, groups, and links."""
+def align_texts(texts: list[str], a: Encoder, b: Encoder) -> list[pa.Array]:
+    """Per text: number of tokens on each side, number of groups, groups, and links."""
     ids_a, ids_b = [], []
     for text in texts:
-        whole = (" " + text).encode()
-        pair = [encode(text) if text else [] for encode, _ in (encode_a, encode_b)]
-        exact = all(b"".join(map(names.__getitem__, ids)) == whole for ids, (_, names) in zip(pair, (encode_a, encode_b)))
-        ids_a.append(pair[0] if exact else [])
-        ids_b.append(pair[1] if exact else [])
-    a, b = _positions(ids_a, encode_a[1]), _positions(ids_b, encode_b[1])
+        pieces = b.encode(text)
+        # The byte-level side keeps every byte of a text; the other can change it.
+        exact = text and b.join(pieces) == (" " + text).encode()
+        ids_a.append(a.encode(text) if exact else [])
+        ids_b.append(pieces if exact else [])
+    tokens_a, tokens_b = _positions(ids_a, a.lengths), _positions(ids_b, b.lengths)
     docs = np.arange(len(texts))
-    links = overlaps(a, b)
+    links = overlaps(tokens_a, tokens_b)
     link_arrays = pa.StructArray.from_arrays([pa.array(links[c].to_numpy(dtype=np.int32)) for c in ("token_a", "token_b")], fields=list(_LINK))
-    ends = np.intersect1d(a["end"], b["end"], assume_unique=True)
+    ends = np.intersect1d(tokens_a["end"], tokens_b["end"], assume_unique=True)
     sides = []
-    for side in (a, b):
+    for side in (tokens_a, tokens_b):
         last = np.searchsorted(side["end"], ends, side="right")
-        sides.append(_lists(np.append(0, last[:-1])[: len(ends)], len(side), pa.array(side["token"].to_numpy())))
-    groups = pa.StructArray.from_arrays(sides, fields=list(_GROUP))
-    group_doc = a["doc"].to_numpy()[np.searchsorted(a["end"], ends)]
+        ids = pa.array(side["token"].to_numpy()).cast(pa.string())
+        sides.append(pc.binary_join(_lists(np.append(0, last[:-1])[: len(ends)], len(side), ids), ","))
+    group_doc = tokens_a["doc"].to_numpy()[np.searchsorted(tokens_a["end"], ends)]
+    groups = _lists(np.searchsorted(group_doc, docs), len(ends), pc.binary_join_element_wise(*sides, "|"))
     return [
         pa.array([len(ids) for ids in ids_a], pa.int64()),
         pa.array([len(ids) for ids in ids_b], pa.int64()),
-        _lists(np.searchsorted(group_doc, docs), len(groups), groups),
+        groups.value_lengths().cast(pa.int64()),
+        pc.binary_join(groups, ";"),
         _lists(np.searchsorted(links["doc"], docs), len(links), link_arrays),
     ]
 
@@ -105,8 +113,9 @@ def align_texts(texts: list[str], encode_a: Encoder, encode_b: Encoder) -> list[
 def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
     """The tokens of each document by a byte-level and a SentencePiece tokenizer, aligned.
 
-    ``groups`` holds the ids of both sides (``a``, ``b``) between two common ends, and
-    ``links`` every pair of overlapping tokens, both in text order. A text that is null,
+    ``groups`` lists the ids of both sides between two common ends, written as in
+    ``7,8|9;5|6`` for ids 7 and 8 beside 9, then 5 beside 6. ``links`` holds every pair of
+    overlapping tokens. Both are in text order. A text that is null,
     empty or changed by a tokenizer has no tokens. Texts of any length are aligned whole;
     repeated rows are aligned each time; other columns are ignored. The vocabularies are
     read here and broadcast.
@@ -122,7 +131,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
             for i, text in enumerate([*texts, None]):
                 if text is None or (i > first and size + len(text) > BATCH_CHARACTERS):
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0)[first:i], *align_texts(texts[first:i], *encoders)], ["doc_id", "n_a", "n_b", "groups", "links"]
+                        [batch.column(0)[first:i], *align_texts(texts[first:i], *encoders)], ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"]
                     )
                     size, first = 0, i
                 size += len(text or "")

@@ -141,11 +141,10 @@ def document_alignments(spark: SparkSession, store_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece tokenizer overlap in each document."""
     docs = _table(spark, store_dir, "documents")
     aligned = alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    written = F.array_join(F.transform("groups", lambda g: F.concat(F.array_join(g["a"], ","), F.lit("|"), F.array_join(g["b"], ","))), ";")
     path = scratch_path(spark, "alignment")
     aligned.select(
-        "doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), F.size("links").cast("long").alias("n_links"),
-        F.when(F.col("n_a") > 0, F.sha2(written, 256)).otherwise("").alias("groups_sha256"), "links",
+        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"),
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "links",
     ).write.parquet(path)
     stored = spark.read.parquet(path)
     weights = alignment.weigh_links(stored, materialize(alignment.count_links(stored)))

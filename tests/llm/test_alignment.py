@@ -50,12 +50,16 @@ def expected(texts):
     return out
 
 
+def written(groups):
+    return ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
+
+
 def test_alignment_equals_comparing_all_ranges(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, links string").repartition(3)
     found = {r.doc_id: r for r in alignment.align_tokens(docs, *PATHS).collect()}
     for i, (a, b, groups, links) in enumerate(expected(TEXTS)):
         assert (found[i].n_a, found[i].n_b) == (len(a), len(b))
-        assert [(g.a, g.b) for g in found[i].groups] == groups
+        assert found[i].groups == written(groups) and found[i].n_groups == len(groups)
         assert sorted((k.a, k.b) for k in found[i].links) == sorted(links)
 
 
@@ -80,8 +84,7 @@ def test_report_digests_the_groups(spark, odd_store):
     docs = sorted(docs, key=lambda d: len(d.text or ""))[:60]
     for doc, (a, b, groups, links) in zip(docs, expected([d.text for d in docs])):
         row = rows[doc.doc_id]
-        text = ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups)
-        assert row.groups_sha256 == (sha256(text.encode()).hexdigest() if a else "")
+        assert row.groups_sha256 == (sha256(written(groups).encode()).hexdigest() if a else "")
         assert (row.n_a, row.n_b, row.n_groups, row.n_links) == (len(a), len(b), len(groups), len(links))
 
 
