@@ -67,7 +67,11 @@ def current_players(snapshots: DataFrame) -> DataFrame:
     A player listed twice in that snapshot keeps the first listing. ``now_cost`` is
     the raw price in tenths of a million.
     """
-    listed = scan_bootstrap(current_snapshots(snapshots))
+    return first_listings(scan_bootstrap(current_snapshots(snapshots)))
+
+
+def first_listings(listed: DataFrame) -> DataFrame:
+    """One row per player of :func:`scan_bootstrap` rows: the first listing of the newest snapshot."""
     first = (
         listed.groupBy("player_id")
         .agg(

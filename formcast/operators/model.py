@@ -106,6 +106,12 @@ def walk_forward_folds(frame: DataFrame, label: str = "total_points", first_game
     )
 
 
+def fit_forward(rows: DataFrame, weeks: list[int], settings: GBTSettings = GBTSettings()) -> dict[int, PointsModel]:
+    """A model for each of ``weeks``, all fitted at once, each on the ``rows`` of earlier gameweeks."""
+    later = F.filter(F.array(*[F.lit(w) for w in weeks]), lambda week: week > F.col("gameweek"))
+    return fit_models(rows.withColumn("model", F.explode(later)), settings)
+
+
 def walk_forward_validation(
     frame: DataFrame,
     label: str = "total_points",
@@ -124,9 +130,7 @@ def walk_forward_validation(
     weeks = [r["test_gameweek"] for r in folds.select("test_gameweek").collect()]
     if not weeks:
         return folds.withColumn("mae", F.lit(None).cast("double"))
-    tests = F.array(*[F.lit(w) for w in weeks])
-    later = F.filter(tests, lambda week: week > F.col("gameweek"))
-    models = fit_models(rows.withColumn("model", F.explode(later)), settings)
+    models = fit_forward(rows, weeks, settings)
     scored = score(rows.where(F.col("gameweek").isin(weeks)), models, "gameweek")
     errors = scored.groupBy(F.col("gameweek").alias("test_gameweek")).agg(F.avg(F.abs(F.col("label") - F.col("predicted_points"))).alias("mae"))
     return folds.join(errors, "test_gameweek").select("test_gameweek", "n_train", "n_test", "mae")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.operators.bootstrap import current_snapshots, project_players
+from formcast.schemas import HISTORY_COLUMNS
 
 
 def is_usable() -> Column:
@@ -154,23 +155,12 @@ def build_history(summaries: DataFrame, players: DataFrame) -> DataFrame:
     broadcasts the player table when its measured size allows, and otherwise
     shuffles both sides on ``player_id``.
     """
-    matches = flatten_history(summaries)
-    attrs = project_players(players)
-    return matches.join(attrs, "player_id", "inner").select(
-        "player_id",
-        "player_name",
-        "position",
-        "team_id",
-        "gameweek",
-        "total_points",
-        "minutes",
-        "was_home",
-        "opponent_team",
-        "goals_scored",
-        "assists",
-        "clean_sheets",
-        "match_seq",
-    )
+    return stamp_players(flatten_history(summaries), players)
+
+
+def stamp_players(matches: DataFrame, players: DataFrame) -> DataFrame:
+    """Match rows of the given players, with each one's name, position and club."""
+    return matches.join(project_players(players), "player_id", "inner").select(*HISTORY_COLUMNS)
 
 
 def first_listed_player(snapshots: DataFrame) -> Column:

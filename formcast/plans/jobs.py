@@ -16,9 +16,10 @@ from formcast.operators import bootstrap as boot
 from formcast.operators import fixtures as fx
 from formcast.operators import form
 from formcast.operators import model as mdl
-from formcast.operators import scoring, strength, summaries
+from formcast.operators import changes, outlook, ratings, replay, scoring, squads, strength, summaries
 from formcast.plans import evaluate as evaluation
 from formcast.plans import predict as prediction
+from formcast.plans import season
 from formcast.plans.features import feature_table as build_feature_table
 from formcast.plans.history import history_from_store, load_history, run_build_history, stored_history
 from formcast.plans.models import holdout_model
@@ -428,3 +429,68 @@ def predict_next_gameweek(spark: SparkSession, source_dir: str) -> DataFrame:
 def evaluate_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole evaluation job; metrics, folds and importances are also saved."""
     return evaluation.run_evaluate(spark, source_dir, output_dir=scratch_path(spark, "evaluation"))
+
+
+# --- past gameweeks and squads ------------------------------------------------------
+
+def _replayed(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _store(spark, source_dir)
+    return materialize(replay.replay_scoring_rows(store.summaries, store.snapshots, store.feeds))
+
+
+def replay_scoring_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The model inputs at each past deadline, with the points then scored."""
+    store = _store(spark, source_dir)
+    return replay.replay_scoring_rows(store.summaries, store.snapshots, store.feeds).drop("league_id")
+
+
+def replay_season_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors of honest forecasts of each past gameweek."""
+    return season.forecast_errors(materialize(season.forecast_season(_replayed(spark, source_dir))))
+
+
+def backtest_squads(spark: SparkSession, source_dir: str, budget: float = 70.0) -> DataFrame:
+    """What each league's picked squad scored in each past gameweek."""
+    return season.squad_results(materialize(season.forecast_season(_replayed(spark, source_dir))), budget)
+
+
+def pick_squad(spark: SparkSession, source_dir: str, budget: float = 70.0) -> DataFrame:
+    """Each league's best affordable squad for the next gameweek."""
+    leagues = current_players(spark, source_dir).select(F.col("id").alias("player_id"), "league_id")
+    ranked = rank_predictions(spark, source_dir).drop("rank").join(leagues, "player_id")
+    picked = squads.pick_squads(ranked, ["league_id"], budget=budget)
+    return picked.select("league_id", "player_id", "player_name", "position", "team_id", "now_cost", "predicted_points")
+
+
+# --- changes, ranges and transfers ---------------------------------------------------
+
+def player_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.player_timeline(_store(spark, source_dir).snapshots)
+
+
+def points_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.points_corrections(_store(spark, source_dir).summaries)
+
+
+def forecast_fixtures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goals, clean sheets and result of every upcoming fixture; fails when there are none."""
+    listed = materialize(fx.parse_fixture_feeds(_store(spark, source_dir).feeds))
+    fx.require_rows(fx.upcoming_fixtures(listed), "upcoming fixtures")
+    return ratings.forecast_fixtures(listed)
+
+
+def forecast_point_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every player's next-match forecast with the range that its points should fall in."""
+    fixtures = materialize(next_fixture_map(spark, source_dir))
+    model, split, ft, history, players = _holdout(spark, source_dir)
+    forecasts = mdl.predict_points(model, scoring.scoring_rows(ft, fixtures, players, history))
+    tested = mdl.predict_points(model, split.where("is_test")).select(
+        "player_id", "match_seq", F.col("target_next_points").alias("label"), "predicted_points"
+    )
+    return outlook.forecast_point_ranges(forecasts, tested)
+
+
+def suggest_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every player, the affordable replacement who promises the most points this season."""
+    totals = forecast_remaining_gameweeks(spark, source_dir).groupBy("player_id", "player_name").agg(F.sum("predicted_points").alias("predicted_points"))
+    return outlook.suggest_transfers(totals, current_players(spark, source_dir))

@@ -3,6 +3,7 @@
 import pytest
 
 from formcast.operators import bootstrap_sql as B
+from formcast.operators import changes_sql as C
 from formcast.operators import fixtures_sql as X
 from formcast.operators import form_sql as F
 from formcast.operators import model_sql as M
@@ -73,6 +74,8 @@ CASES = {
     "assemble_features": (jobs.assemble_features, M.ASSEMBLE_FEATURES_SQL),
     "train_test_split": (jobs.train_test_split, M.TRAIN_TEST_SPLIT_SQL),
     "walk_forward_folds": (jobs.walk_forward_folds, M.WALK_FORWARD_FOLDS_SQL),
+    "player_timeline": (jobs.player_timeline, C.PLAYER_TIMELINE_SQL),
+    "points_corrections": (jobs.points_corrections, C.POINTS_CORRECTIONS_SQL),
     "stream_fixture_feeds": (stream_jobs.stream_fixture_feeds, X.PARSE_FIXTURE_FEEDS_SQL),
     "stream_bootstrap_snapshots": (stream_jobs.stream_bootstrap_snapshots, B.CURRENT_PLAYERS_SQL),
     "stream_player_summaries": (stream_jobs.stream_player_summaries, U.CURRENT_MATCH_ROWS_SQL),
