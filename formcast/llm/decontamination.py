@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formcast.llm.expressions import free_name
 from formcast.session import materialize
 
 WINDOW = 10
@@ -113,32 +114,32 @@ def marked_words(runs: Column) -> Column:
     return F.aggregate(F.sort_array(runs), start, step, lambda seen: seen["n"].cast("long"))
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, max_block_chars: int = MAX_BLOCK_CHARS) -> DataFrame:
-    """``docs`` with a ``benchmark_match`` column: ``words``, ``runs`` and ``items``.
+def find_passages(docs: DataFrame, benchmark: DataFrame, max_block_chars: int = MAX_BLOCK_CHARS, column: str = "benchmark_match") -> DataFrame:
+    """``docs`` with a new ``column``: ``words``, ``runs`` and ``items``.
 
     ``runs`` are the document's words inside any occurrence of a benchmark window, as
     word positions and as character offsets of the original text (end exclusive);
     ``items`` are the ids of the items matched. Null or wordless texts have no runs.
     Benchmark rows without words match nothing; rows without an id mark words but are
-    not listed. Repeated rows are matched alike, and an input column named
-    ``benchmark_match`` is replaced.
+    not listed. Repeated rows are matched alike, and an input column of that name is replaced.
     """
-    found = docs
+    found, more = docs, free_name(docs, "more_matches")
     for i, block in enumerate(_blocks(benchmark, max_block_chars)):
         matches = _scanner(block, docs)(F.col("text"))
         if i == 0:
-            found = found.withColumn("benchmark_match", matches)
+            found = found.withColumn(column, matches)
             continue
-        found = materialize(found).withColumn("_more", matches)
-        both = lambda name: F.concat(F.col("benchmark_match")[name], F.col("_more")[name])
+        found = materialize(found).withColumn(more, matches)
+        both = lambda name: F.concat(F.col(column)[name], F.col(more)[name])
         merged = F.struct(
-            F.col("_more")["words"].alias("words"), both("runs").alias("runs"), F.array_distinct(both("items")).alias("items")
+            F.col(more)["words"].alias("words"), both("runs").alias("runs"), F.array_distinct(both("items")).alias("items")
         )
-        found = found.withColumn("benchmark_match", merged).drop("_more")
+        found = found.withColumn(column, merged).drop(more)
     return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with their columns unchanged."""
-    found = find_passages(docs, benchmark)
-    return found.where(F.size("benchmark_match.runs") == 0).select(*docs.columns)
+    column = free_name(docs, "benchmark_match")
+    found = find_passages(docs, benchmark, column=column)
+    return found.where(F.size(F.col(column)["runs"]) == 0).drop(column)

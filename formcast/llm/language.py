@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formcast.llm.expressions import free_name
+
 BUCKET_BITS = 16
 RUN_TRIGRAMS = 24
 EM_STEPS = 25
@@ -131,12 +133,12 @@ def mixture(text: str | None, model: LanguageModel) -> dict[str, float]:
     return {model.languages[i]: float(s) for i, s in zip(chosen, shares)}
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with a ``language`` column: the main ``lang``, its ``share`` and the ``mixture``.
+def identify(docs: DataFrame, model: LanguageModel, column: str = "language") -> DataFrame:
+    """``docs`` with a new ``column``: the main ``lang``, its ``share`` and the ``mixture``.
 
     Null texts and texts without letters are ``und`` with share 0, as is every text when
     the model has no language. Ties go to the language that explains the text best
-    alone. An input column named ``language`` is replaced.
+    alone. An input column of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -154,13 +156,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 }
             )
 
-    return docs.withColumn("language", languages(F.col("text")))
+    return docs.withColumn(column, languages(F.col("text")))
 
 
-def keep_identified(docs: DataFrame, min_share: float = 0.4) -> DataFrame:
-    """The documents with a main language, which holds at least ``min_share`` of the text.
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The documents in known languages, however many they mix, with their columns unchanged.
 
-    The languages are learned from the labelled documents themselves. Columns are unchanged.
+    The languages are learned from the labelled documents themselves.
     """
-    found = identify(docs, learn_languages(docs)).where(F.col("language.lang") != UNDETERMINED)
-    return found.where(F.col("language.share") >= min_share).select(*docs.columns)
+    column = free_name(docs, "language")
+    found = identify(docs, learn_languages(docs), column)
+    return found.where(F.col(column)["lang"] != UNDETERMINED).drop(column)

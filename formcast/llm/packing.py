@@ -14,7 +14,6 @@ grows with the data; a task leaves at most one window mostly unfilled.
 
 from __future__ import annotations
 
-import base64
 import heapq
 import math
 from array import array
@@ -23,14 +22,20 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formcast.llm.byte_tokenizer import ByteTokenizer
+
 CAPACITY = 1024
 END_MARK = 0
 BATCH_WINDOWS = 256
+BATCH_PIECES = 16_384
+# Share of a batch's windows to fill: room for the differences that remain between them.
+FILL = 0.995
+
+_PIECES = 16_384
 # Share of a batch's windows to fill: room for the differences that remain between them.
 FILL = 0.995
 
@@ -41,12 +46,6 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 _PIECES = "doc_id {}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def load_encoding(merge_ranks: bytes) -> tiktoken.Encoding:
-    """The byte-level BPE encoding of a ranks file: one base64 token and its rank a line."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, merge_ranks.splitlines())}
-    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
-
-
 def difference(lengths: list[int], windows: int) -> tuple[np.ndarray, int]:
     """Deal ``lengths`` to ``windows`` with near-equal sums: each item's window, and the largest sum."""
     # A merge keeps its two parts and how their paired windows were reordered by sum.
@@ -94,7 +93,7 @@ def _cut(tokens: int, capacity: int) -> Iterator[tuple[int, int]]:
     yield from ((i, min(half, tokens - i)) for i in range(start, tokens, half))
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence.
 
     ``start`` and ``length`` locate the piece in its document's ``doc_tokens`` ids,
@@ -102,12 +101,12 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -
     integers. Every id lies in exactly one piece and no sequence exceeds ``capacity``.
     Null and empty texts are packed as their end mark alone; repeated rows are packed
     each time; other columns are ignored. Sequence ids are unique but not gapless.
-    The vocabulary in ``ranks_path`` is read here and broadcast to the tasks.
+    The byte-level tokenizer in ``tokenizer_path`` is read here and broadcast to the tasks.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(vocabulary.value)
+        tokenizer = ByteTokenizer(vocabulary.value)
         next_sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple] = []
         tokens = 0
@@ -128,7 +127,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -
         for batch in batches:
             whole: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = array("I", encoding.encode(text or "", allowed_special="all"))
+                ids = array("I", tokenizer.encode(text or "", special=True))
                 ids.append(END_MARK)
                 for start, length in _cut(len(ids), capacity):
                     piece = (doc_id, start, length, ids[start : start + length].tobytes(), len(ids))
@@ -136,7 +135,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -
                         whole.append((*piece, next_sequence, 0))
                         next_sequence += 1
                         continue
-                    if tokens + length > FILL * BATCH_WINDOWS * capacity:
+                    if tokens + length > FILL * BATCH_WINDOWS * capacity or len(waiting) == BATCH_PIECES:
                         yield deal(waiting)
                         waiting, tokens = [], 0
                     waiting.append(piece)

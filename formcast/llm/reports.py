@@ -18,11 +18,6 @@ from formcast.session import materialize, scratch_path
 SHARDS = 24
 
 
-def tokenizer_ranks() -> str:
-    """The merge ranks of the tokenizer to pack for, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-
-
 def tokenizer_file(name: str) -> str:
     """A file of the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -83,7 +78,7 @@ def document_languages(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, store_dir: str) -> DataFrame:
     """The pieces of all documents packed into sequences of 1024 tokens."""
-    pieces = packing.pack_documents(_table(spark, store_dir, "documents"), tokenizer_ranks())
+    pieces = packing.pack_documents(_table(spark, store_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

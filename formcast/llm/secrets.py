@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.session import materialize
+from formcast.llm.expressions import let, running
+from formcast.session import materialize, scratch_path
 
 # A value held by this many distinct owners is taken for a copied example.
 EXAMPLE_OWNERS = 5
@@ -40,22 +41,17 @@ def _spans(text: Column, kind: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
 
-    def place(seen: Column, match: Column) -> Column:
-        start = seen["end"] + F.length(match["before"])
-        end = start + F.length(match["found"])
-        span = F.struct(
-            start.alias("start"), F.lit(list(KINDS).index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
-            F.xxhash64(match["value"]).alias("hash"),
-        )
-        grown = F.when(F.length(match["value"]) >= least, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"])
-        return F.struct(end.alias("end"), grown.alias("spans"))
-
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,hash:bigint>>")
     matches = F.filter(
         F.arrays_zip(F.split(text, pattern).alias("before"), found.alias("found"), values.alias("value")), lambda m: m["found"].isNotNull()
     )
-    placed = F.aggregate(matches, F.struct(F.lit(0).alias("end"), none.alias("spans")), place, lambda seen: seen["spans"])
-    return F.when(text.rlike(pattern), placed).otherwise(none)
+    ends = lambda ms: running(ms, F.lit(0), lambda end, m: end + F.length(m["before"]) + F.length(m["found"]))
+    span = lambda m, end: F.struct(
+        (end - F.length(m["found"])).alias("start"), F.lit(list(KINDS).index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
+        F.xxhash64(m["value"]).alias("hash"), (F.length(m["value"]) >= least).alias("long"),
+    )
+    placed = F.filter(let(matches, lambda ms: F.zip_with(ms, ends(ms), span)), lambda s: s["long"])
+    spans = F.transform(placed, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "end", "kind", "hash")]))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,hash:bigint>>"))
 
 
 def find_spans(text: Column) -> Column:
@@ -89,25 +85,25 @@ def judge_spans(found: DataFrame, owner: str = "source") -> DataFrame:
 
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with its live spans replaced; overlapping ones are replaced together."""
-
-    def cut(seen: Column, span: Column) -> Column:
-        kept = F.when(
-            span["start"] >= seen["at"],
-            F.concat(seen["text"], text.substr(seen["at"] + 1, span["start"] - seen["at"]), F.lit(REDACTED)),
-        ).otherwise(seen["text"])
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), kept.alias("text"))
-
     live = F.filter(spans, lambda s: s["live"])
-    finish = lambda seen: F.concat(seen["text"], text.substr(seen["at"] + 1, F.length(text)))
-    return F.aggregate(live, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut, finish)
+    # Before each span, and behind the last, the text since the furthest end so far.
+    reached = lambda found: F.concat(F.array(F.lit(0)), running(found, F.lit(0), lambda end, s: F.greatest(end, s["end"])))
+    starts = lambda found: F.concat(F.transform(found, lambda s: s["start"]), F.array(F.length(text)))
+    between = lambda end, start: F.when(start >= end, text.substr(end + 1, start - end))
+    return let(live, lambda found: F.array_join(F.filter(F.zip_with(reached(found), starts(found), between), lambda part: part.isNotNull()), REDACTED))
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with live-looking secrets replaced in ``text``, and ``n_chars`` following it.
+    """``docs`` with live-looking secrets replaced in ``text``, and ``n_chars``, if there is such a column, following it.
 
-    Only documents with a finding are judged; the others pass through unchanged.
+    ``source`` names the owner. The texts are scanned once and stored with their spans;
+    only documents with a finding are judged. Other columns are unchanged.
     """
-    scanned = docs.withColumn("spans", find_spans(F.col("text")))
-    judged = judge_spans(scanned.where(F.size("spans") > 0)).withColumn("text", redact(F.col("text"), F.col("spans")))
-    judged = judged.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return judged.select(*docs.columns).unionByName(scanned.where(F.size("spans") == 0).select(*docs.columns))
+    path = scratch_path(docs.sparkSession, "scanned")
+    docs.select(F.struct(*docs.columns).alias("doc"), "source", find_spans(F.col("text")).alias("spans")).write.parquet(path)
+    scanned = docs.sparkSession.read.parquet(path)
+    text = redact(F.col("doc.text"), F.col("spans"))
+    judged = judge_spans(scanned.where(F.size("spans") > 0)).select("doc", text.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
+    changed = judged.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    return changed.unionByName(scanned.where(F.size("spans") == 0).select("doc.*"))

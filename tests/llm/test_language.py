@@ -48,4 +48,7 @@ def test_filter_keeps_columns_and_empty_tables_work(spark):
     docs = labelled(spark)
     kept = language.keep_identified(docs)
     assert kept.columns == docs.columns and kept.count() == docs.where(F.col("text").isNotNull()).count()
+    mixed = " ".join(text(lang, 60, 7) for lang in VOCABULARIES)
+    more = docs.unionByName(docs.limit(1).withColumn("text", F.lit(mixed)).withColumn("doc_id", F.lit(-1).cast(docs.schema["doc_id"].dataType)))
+    assert not language.keep_identified(more).where("doc_id = -1").isEmpty()
     assert language.keep_identified(docs.limit(0)).count() == 0
