@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.llm import decontamination, language, near_duplicates, packing, secrets
-from formcast.llm.reports import tokenizer_ranks
+from formcast.llm.reports import tokenizer_file
 from formcast.session import scratch_path
 
 
@@ -36,7 +36,7 @@ def redact_live_secrets(spark: SparkSession, docs: DataFrame, store_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, store_dir: str) -> DataFrame:
     """Cut the documents' tokens into pieces and place these in sequences of 1024."""
-    return packing.pack_documents(docs, tokenizer_ranks())
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [
