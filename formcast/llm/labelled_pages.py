@@ -65,4 +65,16 @@ LABELLED_PAGES = [
     <div class="share" data-part="other"><a>Share</a></div><p>More is due.</p><div class="related" data-part="other"><a>Ice</a></div>
     <div class="comments" data-part="other"><p>Brr.</p></div></article></body>""",
     """<body data-part="page">Loose text without any element.<hr>More of it.</body>""",
+    """<body data-part="page"><nav data-part="other"><a>Home</a></nav><div class="post" data-part="text"><h2><a>Low tide</a></h2>
+    <p>The tide was low.</p><p><a>A map of the bay</a></p><p>We walked far.</p><h3>References</h3><ol><li><a>Tide tables</a></li>
+    <li><a>Harbour charts</a></li></ol></div><div class="sidebar" data-part="other"><ul><li><a>Older</a></li></ul></div></body>""",
+    """<body data-part="page"><article data-part="text"><h1><a>Old mills</a></h1><p><a>Part one of three.</a></p><p>Mills ground corn.</p>
+    <p>Few are left.</p><h2><a>Sources</a></h2><ul><li><a>Mill register</a></li><li><a>Town archive</a></li></ul></article>
+    <footer data-part="other"><a>Imprint</a></footer></body>""",
+    """<body data-part="page"><div class="post" data-part="text"><h2><a>First snow</a></h2><p>Snow fell at night.</p><p>It stayed.</p>
+    <p>We made tea.</p></div></body>""",
+    """<body data-part="page"><div class="site" data-part="page"><header class="site-header" data-part="other"><a>Log of a boat</a></header>
+    <article class="post hentry" data-part="text"><header class="entry-header"><h1 class="entry-title">Leaving port</h1></header>
+    <div class="entry-content"><p>We left at dawn.</p><p>The sea was calm.</p></div>
+    <footer class="entry-footer" data-part="other"><a>Sailing</a></footer></article></div></body>""",
 ]

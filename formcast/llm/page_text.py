@@ -11,7 +11,7 @@ likely part. The potentials are counted on labelled pages.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -33,12 +33,16 @@ SMOOTHING = 0.02
 FLOOR = 1e-200
 
 # Elements that never hold readable text, and those that flow within a line.
-HIDDEN = "script|style|title|noscript|template|textarea|iframe|object|svg|math|select|canvas|audio|video"
+HIDDEN = "script|style|title|noscript|template|textarea|iframe|object|svg|select|canvas|audio|video"
 CODE = frozenset(("script", "style"))
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label link mark meta q s samp small span"
-    " strike strong sub sup time tt u var wbr".split()
+    " strike strong sub sup time tt u var wbr"
+    " math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle"
+    " msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
+# Elements of single texts: parts of their class names say nothing about the page's layout.
+SINGLE = frozenset("p li dt dd td th tr h1 h2 h3 h4 h5 h6 pre figcaption".split())
 VOID = frozenset("area base col embed hr param source track".split())
 # An element of each kind ends an open one of the same kind.
 SIBLINGS = {tag: frozenset(kind) for kind in (["li"], ["dt", "dd"], ["tr"], ["td", "th"]) for tag in kind}
@@ -119,6 +123,7 @@ def parse_page(html: str | None) -> list[Node]:
     """The page's nodes in page order, each after its parent. Broken and cut markup is tolerated."""
     nodes = [Node("#root", -1, [], "page")]
     open_nodes = [0]
+    open_tags: Counter[str] = Counter()
     run: Node | None = None
     in_link = False
 
@@ -133,9 +138,12 @@ def parse_page(html: str | None) -> list[Node]:
         run.linked += len(raw) * in_link
 
     def close(tags: frozenset[str], limits: frozenset[str] = frozenset()) -> None:
+        if not any(open_tags[tag] for tag in tags):
+            return
         for depth in range(len(open_nodes) - 1, 0, -1):
             tag = nodes[open_nodes[depth]].tag
             if tag in tags:
+                open_tags.subtract(nodes[i].tag for i in open_nodes[depth:])
                 del open_nodes[depth:]
                 return
             if tag in limits:
@@ -167,11 +175,12 @@ def parse_page(html: str | None) -> list[Node]:
             close(SIBLINGS[tag], frozenset(("ul", "ol", "dl", "table")))
         values = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
         part = values.pop("data-part", None)
-        names = {word for value in values.values() for word in _NAME_WORD.findall(value)}
+        names = {word for value in values.values() for word in (value.split() if tag in SINGLE else _NAME_WORD.findall(value))}
         # A tag without names is a clue of its own.
         if tag not in VOID:
             nodes.append(Node(tag, open_nodes[-1], [f"<{tag}{'' if names else '/'}>", *sorted(names)], part))
             open_nodes.append(len(nodes) - 1)
+            open_tags[tag] += 1
     if end < len(html):
         add_text(html[end:])
     for node in nodes:

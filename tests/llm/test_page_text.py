@@ -24,6 +24,16 @@ PAGES = [
     ("<article><video-player></video-player><p>custom</p></article>", "custom"),
     ("<article><p>a</p><video src='v'>no<p>b</p><video>no</video><p>c</p></article>", "a\n\nb\n\nc"),
     ("<article><p>a</p><svg><svg></svg><text>no</text></svg><p>b</p><script>var t='<p>no</p>'", "a\n\nb"),
+    ("<div class='post'><h2><a href='/x'>Linked title</a></h2><p>One.</p><p>Two.</p><p>Three.</p></div>", "Linked title\n\nOne.\n\nTwo.\n\nThree."),
+    ("<article><p><a href=x>A linked paragraph.</a></p><p>A plain one.</p></article>", "A linked paragraph.\n\nA plain one."),
+    ("<nav><a>Home</a></nav><article><h1><a>On rivers</a></h1><p>They flow.</p><h2>References</h2><ol><li><a>Floods</a><li><a>Dams</a></ol></article>", "On rivers\n\nThey flow.\n\nReferences\n\nFloods\n\nDams"),
+    ("<article><p>First.</p><p class='market-share'>A third.</p><p>So <math><mi>x</mi></math> holds.</p></article>", "First.\n\nA third.\n\nSo x holds."),
+    (
+        "<header class='site-header'><a href=/>Blog</a></header><article><header class='entry-header'><h1 class='entry-title'>My title</h1></header>"
+        "<div class='entry-content'><p>Words.</p><p>More.</p></div><footer class='entry-footer'><a>Cat</a></footer></article>",
+        "My title\n\nWords.\n\nMore.",
+    ),
+    ("<article><p>open</p>" + "<div>" * 20_000 + "</em></section>" * 20_000 + "<p>end</p>", "open\n\nend"),
     ("", ""),
     (None, ""),
     ("<article>" + "<div>" * 3000 + "<p>deep</p>", "deep"),
