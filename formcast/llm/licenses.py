@@ -36,17 +36,25 @@ COPYRIGHT_LINE = (
 _TITLE_WORD = (
     "(?:(?:the|a|mit|expat|x11|isc|0bsd|bsd|new|modified|revised|simplified|original|freebsd|or|zero|two|three|clause|style|[023]|software|license) )"
 )
+# The usual ways to speak of holders. A name of their own is taken from the text's copyright line.
+_HOLDER = (
+    "(?:(?:the|a|any|all|other|above|named|listed|its|their|his|her|this|of|and|or|holder|holders|copyright|owner|owners|author|authors"
+    "|contributor|contributors|regents|university|california|company|foundation|project|organization|institute) ){1,12}"
+)
+# What stands before a holder's name: in a folded copyright line, and in the terms.
+_BEFORE_NAME = "^ *(?:portions )?(?:copyright )?(?:c )?(?:[0-9]+ )*(?:by )?"
+_BEFORE_HOLDER = "(?<=neither the name of |provided by |as is and |in no event shall )"
 # Parts of a whole folded text that make no difference, and what they are replaced by.
 REPLACEABLE_PARTS = [
     (rf"^{_TITLE_WORD}*?license {_TITLE_WORD}*", ""),
     (r"^copyright .{1,80}? (?=permission is hereby|permission to use|redistribution and use)", ""),
     (r"\b(?:[1-4]|[a-d]|i{1,3}) (?=redistributions |neither the name |the names? )", ""),
-    (r"\bneither the names? .{1,200}? nor the names of (?:its |their |his |her |any |the |other )*contributors", "neither holder nor contributors"),
+    (rf"\bneither the names? {_HOLDER}nor the names of (?:its |their |his |her |any |the |other )*contributors", "neither holder nor contributors"),
     (r"\bnon infringement\b", "noninfringement"),
     (r"\bsub licens", "sublicens"),
-    (r"\bprovided by .{1,200}? as is and any express", "provided by holder as is and any express"),
-    (r"\bas is and .{1,80}? disclaims? all warranties", "as is and holder disclaims all warranties"),
-    (r"\bin no event shall .{1,200}? be liable", "in no event shall holder be liable"),
+    (rf"\bprovided by {_HOLDER}as is and any express", "provided by holder as is and any express"),
+    (rf"\bas is and {_HOLDER}disclaims? all warranties", "as is and holder disclaims all warranties"),
+    (rf"\bin no event shall {_HOLDER}be liable", "in no event shall holder be liable"),
     (r"\bpermission notice including the next paragraph shall", "permission notice shall"),
     # Changes that the Free Software Foundation made to its addresses, links and examples.
     (r"\b(?:51 franklin|59 temple|675 mass)[a-z0-9 ]{1,40}? (?:boston|cambridge) ma [0-9 ]{5,10} ?usa ", ""),
@@ -58,16 +66,25 @@ REPLACEABLE_PARTS = [
 ]
 
 
-def canonical_lines(text: Column) -> Column:
-    """The lines of ``text`` in canonical form, without empty and copyright lines."""
-    folded = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}\n]+", " ")
+def _folded(text: Column) -> Column:
+    folded = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
     for other, spelling in EQUIVALENT_SPELLINGS:
         folded = F.replace(folded, F.lit(other), F.lit(spelling))
-    return F.filter(F.transform(F.split(folded, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    return folded
+
+
+def canonical_lines(text: Column) -> Column:
+    """The lines of ``text`` in canonical form, without empty and copyright lines."""
+    lines = F.split(_folded(F.regexp_replace(text, COPYRIGHT_LINE, "")), "\n")
+    return F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
 
 
-def whole_digest(lines: Column) -> Column:
+def whole_digest(lines: Column, text: Column) -> Column:
+    """The digest of the canonical ``lines`` of ``text`` as a whole."""
+    name = F.trim(F.regexp_replace(_folded(F.regexp_extract(text, COPYRIGHT_LINE, 0)), _BEFORE_NAME, ""))
     whole = F.array_join(lines, " ")
+    named = F.concat(F.lit(_BEFORE_HOLDER), name, F.lit(" "))
+    whole = F.when(name != "", F.regexp_replace(whole, named, F.lit("holder "))).otherwise(whole)
     for part, replacement in REPLACEABLE_PARTS:
         whole = F.regexp_replace(whole, part, replacement)
     return F.sha2(whole, 256)
@@ -77,7 +94,7 @@ def known_licenses(spark, texts=LICENSE_TEXTS, notices=LICENSE_NOTICES, digests=
     """``known_digest`` and ``license`` of each known text (with and without its title) and notice."""
     rows = [(name, text) for name, _, text in texts] + [(name, f"{title}\n{text}") for name, title, text in texts] + list(notices)
     known = spark.createDataFrame(rows, "license string, text string")
-    known = known.select("license", whole_digest(canonical_lines(F.col("text"))).alias("known_digest"))
+    known = known.select("license", whole_digest(canonical_lines(F.col("text")), F.col("text")).alias("known_digest"))
     return known.unionByName(spark.createDataFrame(digests, "license string, known_digest string")).distinct()
 
 
@@ -89,9 +106,10 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     have the digest of an empty text and match nothing. ``known`` is a hand-kept
     catalogue, small enough to broadcast.
     """
-    lines = canonical_lines(F.coalesce("text", F.lit("")))
+    text = F.coalesce("text", F.lit(""))
+    lines = canonical_lines(text)
     unit = lambda digest, whole: F.struct(digest.alias("digest"), F.lit(whole).alias("whole"))
-    units = let(lines, lambda ls: F.concat(F.array(unit(whole_digest(ls), True)), F.transform(ls, lambda line: unit(F.sha2(line, 256), False))))
+    units = let(lines, lambda ls: F.concat(F.array(unit(whole_digest(ls, text), True)), F.transform(ls, lambda line: unit(F.sha2(line, 256), False))))
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", units.alias("units"))
     each = rows.select("_row", "doc_id", F.explode("units").alias("unit"))
     found = each.join(F.broadcast(known), each["unit.digest"] == known["known_digest"], "left")

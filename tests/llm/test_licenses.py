@@ -79,6 +79,18 @@ def test_titles_holders_and_reserved_rights_do_not_count(spark):
     assert recognised(spark, texts) == ["BSD-3-Clause", "MIT", None, None]
 
 
+def test_changed_terms_are_not_recognised(spark):
+    # Made-up changes to the terms, and a holder who is named throughout.
+    own = BSD_OF_A_UNIVERSITY.replace("The Regents of the University of California.", "2021 Zed Tools, Ltd.")
+    own = own.replace("the University nor", "Zed Tools, Ltd nor").replace("THE REGENTS AND", "ZED TOOLS, LTD AND").replace("THE REGENTS OR", "ZED TOOLS, LTD OR")
+    texts = [
+        own,
+        BSD_OF_A_UNIVERSITY.replace("THE REGENTS OR CONTRIBUTORS BE", "THE REGENTS, EXCEPT FOR GROSS NEGLIGENCE OR WILFUL DECEIT, BE"),
+        BSD_OF_A_UNIVERSITY.replace("of the University nor", "of the University, which must be paid for each use, nor"),
+    ]
+    assert recognised(spark, texts) == ["BSD-3-Clause", None, None]
+
+
 def test_long_licences_are_recognised(spark):
     folder = Path("/usr/share/common-licenses")
     if not folder.is_dir():
