@@ -16,7 +16,7 @@ from formcast.operators import bootstrap as boot
 from formcast.operators import fixtures as fx
 from formcast.operators import form
 from formcast.operators import model as mdl
-from formcast.operators import changes, outlook, ratings, replay, scoring, squads, strength, summaries
+from formcast.operators import changes, outlook, ratings, replay, scoring, squads, strength, summaries, workload
 from formcast.plans import evaluate as evaluation
 from formcast.plans import predict as prediction
 from formcast.plans import season
@@ -472,6 +472,10 @@ def points_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.points_corrections(_store(spark, source_dir).summaries)
 
 
+def match_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    return workload.match_workload(summaries.flatten_history(_store(spark, source_dir).summaries))
+
+
 def forecast_fixtures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Goals, clean sheets and result of every upcoming fixture; fails when there are none."""
     listed = materialize(fx.parse_fixture_feeds(_store(spark, source_dir).feeds))

@@ -10,6 +10,7 @@ from formcast.operators import model_sql as M
 from formcast.operators import scoring_sql as S
 from formcast.operators import strength_sql as T
 from formcast.operators import summaries_sql as U
+from formcast.operators import workload_sql as W
 from formcast.plans import features_sql as FT
 from formcast.plans import jobs
 from formcast.plans import jobs_sql as J
@@ -76,6 +77,7 @@ CASES = {
     "walk_forward_folds": (jobs.walk_forward_folds, M.WALK_FORWARD_FOLDS_SQL),
     "player_timeline": (jobs.player_timeline, C.PLAYER_TIMELINE_SQL),
     "points_corrections": (jobs.points_corrections, C.POINTS_CORRECTIONS_SQL),
+    "match_workload": (jobs.match_workload, W.MATCH_WORKLOAD_SQL),
     "stream_fixture_feeds": (stream_jobs.stream_fixture_feeds, X.PARSE_FIXTURE_FEEDS_SQL),
     "stream_bootstrap_snapshots": (stream_jobs.stream_bootstrap_snapshots, B.CURRENT_PLAYERS_SQL),
     "stream_player_summaries": (stream_jobs.stream_player_summaries, U.CURRENT_MATCH_ROWS_SQL),
