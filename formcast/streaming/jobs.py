@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from formcast.session import scratch_path
 from formcast.sources.responses import read_element_summaries
-from formcast.streaming import fixtures, players, summaries
+from formcast.streaming import fixtures, players, prices, summaries
 
 
 def stream_fixture_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -28,6 +28,13 @@ def stream_bootstrap_snapshots(spark: SparkSession, source_dir: str) -> DataFram
     return players.read_players_table(spark, f"{root}/players")
 
 
+def stream_price_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "price-stream")
+    q = prices.start_price_stream(spark, source_dir, f"{root}/alerts", f"{root}/_checkpoint")
+    q.awaitTermination()
+    return prices.read_alerts(spark, f"{root}/alerts")
+
+
 def stream_player_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
     root = scratch_path(spark, "summary-stream")
     q = summaries.start_summary_stream(spark, source_dir, f"{root}/history", f"{root}/_checkpoint")

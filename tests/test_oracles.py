@@ -77,6 +77,7 @@ CASES = {
     "walk_forward_folds": (jobs.walk_forward_folds, M.WALK_FORWARD_FOLDS_SQL),
     "player_timeline": (jobs.player_timeline, C.PLAYER_TIMELINE_SQL),
     "points_corrections": (jobs.points_corrections, C.POINTS_CORRECTIONS_SQL),
+    "stream_price_alerts": (stream_jobs.stream_price_alerts, B.PRICE_CHANGES_SQL),
     "match_workload": (jobs.match_workload, W.MATCH_WORKLOAD_SQL),
     "stream_fixture_feeds": (stream_jobs.stream_fixture_feeds, X.PARSE_FIXTURE_FEEDS_SQL),
     "stream_bootstrap_snapshots": (stream_jobs.stream_bootstrap_snapshots, B.CURRENT_PLAYERS_SQL),

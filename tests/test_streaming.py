@@ -6,11 +6,11 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from formcast.operators.bootstrap import current_players
+from formcast.operators.bootstrap import current_players, price_changes
 from formcast.operators.fixtures import parse_fixture_feeds
 from formcast.operators.summaries import flatten_history
 from formcast.sources.responses import ResponseStore
-from formcast.streaming import fixtures, players, summaries, tables
+from formcast.streaming import fixtures, players, prices, summaries, tables
 from formcast.streaming.jobs import upsert_player_history
 from tests.compare import normalize
 
@@ -54,6 +54,21 @@ def test_fixture_stream_resumes(spark, odd_store):
     assert spark.read.parquet(args[1]).select("feed_id").distinct().count() == spark.read.parquet(args[1]).count()
 
 
+def test_price_stream_resumes_and_ignores_old_snapshots(spark, mid_store):
+    store, files = split_store(mid_store, "bootstrap_snapshots", 4)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    args = (f"{out}/alerts", f"{out}/_ck")
+    old = f"{out}/repeated.parquet"
+    pq.write_table(pq.read_table(files[0]), old)
+    land(store, "bootstrap_snapshots", files[:2])
+    prices.start_price_stream(spark, store, *args, max_files_per_trigger=1).awaitTermination()
+    land(store, "bootstrap_snapshots", [*files[2:], old])
+    prices.start_price_stream(spark, store, *args).awaitTermination()
+    prices.start_price_stream(spark, store, *args).awaitTermination()
+    found, want = prices.read_alerts(spark, args[0]), price_changes(ResponseStore.open(spark, mid_store).snapshots)
+    assert rows(found) == rows(want) and found.count() > 0
+
+
 def test_snapshot_stream_resumes(spark, odd_store):
     store, files = split_store(odd_store, "bootstrap_snapshots", 5)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
