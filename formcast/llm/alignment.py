@@ -26,8 +26,8 @@ from formcast.llm.joins import COMMON_KEYS, join_counted
 # Characters of text that are aligned at once; a longer text is aligned alone.
 BATCH_CHARACTERS = 1_000_000
 
-_ALIGNED = "doc_id {}, n_a long, n_b long, n_groups long, groups string, links array<struct<a: int, b: int>>"
-_LINK = pa.struct([("a", pa.int32()), ("b", pa.int32())])
+_ALIGNED = "doc_id {}, n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<a: int, b: int, times: int>>"
+_LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int32())])
 
 
 class Encoder:
@@ -67,13 +67,22 @@ def _positions(ids: list[list[int]], lengths: np.ndarray) -> pd.DataFrame:
 
 
 def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """Every pair of tokens that share a byte, in text order: ``doc, token_a, token_b``."""
+    """Every pair of tokens that share a byte: ``doc, token_a, token_b``."""
     covered = [["doc", "token", "start"], ["doc", "token"]]
     by_a = pd.merge_asof(a[covered[0]], b[covered[0]], on="start", by="doc", suffixes=("_a", "_b"))
     # Tokens that start together are found from both sides: here only those that start within one of the other.
     inner = b.loc[~b["start"].isin(a["start"]), covered[0]]
     by_b = pd.merge_asof(inner, a[covered[0]], on="start", by="doc", suffixes=("_b", "_a"))
-    return pd.concat([by_a, by_b]).sort_values("start", kind="stable")
+    return pd.concat([by_a, by_b])
+
+
+def _count_pairs(links: pd.DataFrame, a: Encoder, b: Encoder) -> tuple[np.ndarray, pa.StructArray]:
+    """The distinct id pairs of each document with their frequencies, and the document of each."""
+    key = (links["doc"].to_numpy() * len(a.lengths) + links["token_a"].to_numpy()) * len(b.lengths) + links["token_b"].to_numpy()
+    key, times = np.unique(key, return_counts=True)
+    key, token_b = np.divmod(key, len(b.lengths))
+    doc, token_a = np.divmod(key, len(a.lengths))
+    return doc, pa.StructArray.from_arrays([pa.array(c.astype(np.int32)) for c in (token_a, token_b, times)], fields=list(_LINK))
 
 
 def _lists(starts: np.ndarray, total: int, values: pa.Array) -> pa.ListArray:
@@ -81,7 +90,7 @@ def _lists(starts: np.ndarray, total: int, values: pa.Array) -> pa.ListArray:
 
 
 def align_texts(texts: list[str], a: Encoder, b: Encoder) -> list[pa.Array]:
-    """Per text: number of tokens on each side, number of groups, groups, and links."""
+    """Per text: number of tokens on each side, of groups and of links, then groups and links."""
     ids_a, ids_b = [], []
     for text in texts:
         pieces = b.encode(text)
@@ -92,7 +101,7 @@ def align_texts(texts: list[str], a: Encoder, b: Encoder) -> list[pa.Array]:
     tokens_a, tokens_b = _positions(ids_a, a.lengths), _positions(ids_b, b.lengths)
     docs = np.arange(len(texts))
     links = overlaps(tokens_a, tokens_b)
-    link_arrays = pa.StructArray.from_arrays([pa.array(links[c].to_numpy(dtype=np.int32)) for c in ("token_a", "token_b")], fields=list(_LINK))
+    pair_doc, pairs = _count_pairs(links, a, b)
     ends = np.intersect1d(tokens_a["end"], tokens_b["end"], assume_unique=True)
     sides = []
     for side in (tokens_a, tokens_b):
@@ -105,8 +114,9 @@ def align_texts(texts: list[str], a: Encoder, b: Encoder) -> list[pa.Array]:
         pa.array([len(ids) for ids in ids_a], pa.int64()),
         pa.array([len(ids) for ids in ids_b], pa.int64()),
         groups.value_lengths().cast(pa.int64()),
+        pa.array(np.bincount(links["doc"], minlength=len(texts)), pa.int64()),
         pc.binary_join(groups, ";"),
-        _lists(np.searchsorted(links["doc"], docs), len(links), link_arrays),
+        _lists(np.searchsorted(pair_doc, docs), len(pairs), pairs),
     ]
 
 
@@ -114,8 +124,8 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
     """The tokens of each document by a byte-level and a SentencePiece tokenizer, aligned.
 
     ``groups`` lists the ids of both sides between two common ends, written as in
-    ``7,8|9;5|6`` for ids 7 and 8 beside 9, then 5 beside 6. ``links`` holds every pair of
-    overlapping tokens. Both are in text order. A text that is null,
+    ``7,8|9;5|6`` for ids 7 and 8 beside 9, then 5 beside 6. ``n_links`` is the number of pairs
+    of overlapping tokens, and ``links`` says how many ``times`` each id pair is among them. A text that is null,
     empty or changed by a tokenizer has no tokens. Texts of any length are aligned whole;
     repeated rows are aligned each time; other columns are ignored. The vocabularies are
     read here and broadcast.
@@ -131,7 +141,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
             for i, text in enumerate([*texts, None]):
                 if text is None or (i > first and size + len(text) > BATCH_CHARACTERS):
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0)[first:i], *align_texts(texts[first:i], *encoders)], ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"]
+                        [batch.column(0)[first:i], *align_texts(texts[first:i], *encoders)], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"]
                     )
                     size, first = 0, i
                 size += len(text or "")
@@ -142,7 +152,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
 def count_links(aligned: DataFrame) -> DataFrame:
     """How many links of all documents hold each pair: ``a, b, n``, and whether no pair
     of the same ``b`` has more (``best``)."""
-    pairs = aligned.select(F.inline("links")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    pairs = aligned.select(F.inline("links")).groupBy("a", "b").agg(F.sum("times").alias("n"))
     most = pairs.groupBy("b").agg(F.max("n").alias("most"))
     return pairs.join(most, "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
 
@@ -153,4 +163,4 @@ def weigh_links(aligned: DataFrame, counts: DataFrame, common_pairs: int = COMMO
     ``aligned`` and ``counts`` (of :func:`count_links`) are read several times, so pass stored tables.
     """
     links = join_counted(aligned.select("doc_id", F.inline("links")), counts, ["a", "b"], common_pairs)
-    return links.groupBy("doc_id").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum"))
+    return links.groupBy("doc_id").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum"))

@@ -9,7 +9,7 @@ COMMON_KEYS = 1 << 17
 
 
 def join_counted(rows: DataFrame, counted: DataFrame, keys: list[str], common_keys: int = COMMON_KEYS) -> DataFrame:
-    """``rows`` joined with ``counted``, which holds each key once and in ``n`` its number of rows.
+    """``rows`` joined with ``counted``, which holds each key once and in ``n`` at least its number of rows.
 
     Keys with more than one in ``common_keys`` of all counted rows, of which there can't be
     more than that number, are broadcast. The rows of the others, none of them frequent, are

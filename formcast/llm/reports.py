@@ -138,7 +138,7 @@ def document_alignments(spark: SparkSession, store_dir: str) -> DataFrame:
     aligned = alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     path = scratch_path(spark, "alignment")
     aligned.select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"),
+        "doc_id", "n_a", "n_b", "n_groups", "n_links",
         F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "links",
     ).write.parquet(path)
     stored = spark.read.parquet(path)

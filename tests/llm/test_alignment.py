@@ -60,7 +60,7 @@ def test_alignment_equals_comparing_all_ranges(spark):
     for i, (a, b, groups, links) in enumerate(expected(TEXTS)):
         assert (found[i].n_a, found[i].n_b) == (len(a), len(b))
         assert found[i].groups == written(groups) and found[i].n_groups == len(groups)
-        assert sorted((k.a, k.b) for k in found[i].links) == sorted(links)
+        assert {(k.a, k.b): k.times for k in found[i].links} == Counter(links) and found[i].n_links == len(links)
 
 
 def test_weights_do_not_depend_on_which_pairs_are_broadcast(spark):
