@@ -4,6 +4,7 @@ the laws checked do not depend on the tree count."""
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from formcast.operators import boosting
@@ -69,6 +70,26 @@ def test_fit_does_not_depend_on_partitioning_or_size(spark):
     assert one == predictions(boosting.fit_models(rows.repartition(3), few, task_rows=10)[0])
 
 
+def test_inputs_share_codes_and_each_bin_can_be_read_back():
+    rng = np.random.default_rng(3)
+    binned = np.column_stack([rng.integers(0, size, 500) for size in (128, 2, 40, 6, 2)])
+    packing = boosting.Packing([np.unique(column).tolist() for column in binned.T], max_cells=600)
+    codes = packing.codes(binned)
+    assert codes.shape[1] < binned.shape[1] and codes.to_numpy().max() < 600
+    for column in range(binned.shape[1]):
+        code = codes[f"code_{packing.group_of[column]}"]
+        assert (packing.bin_of[column][code] == binned[:, column]).all()
+
+
+def test_row_of_several_models_counts_for_each(spark):
+    rows = planted_frame(spark).withColumn("label", F.col("target_next_points"))
+    few = mdl.GBTSettings(trees=4)
+    both = boosting.fit_models(rows.withColumn("model", F.array(F.lit(1), F.lit(2))), few)
+    alone = boosting.fit_models(rows.withColumn("model", F.lit(1)), few)[1]
+    for model in (both[1], both[2]):
+        assert all((a.leaves == b.leaves).all() for a, b in zip(model.trees, alone.trees, strict=True))
+
+
 def test_model_reports_agree(spark, small_store):
     split = jobs.train_test_split(spark, small_store)
     n_rows, n_test = split.count(), split.where("is_test").count()
