@@ -33,9 +33,9 @@ COPYRIGHT_LINE = (
     r"(?im)^[^\p{L}\p{N}\n]*(?:(?:©|(?:portions )?copyright *(?:\(c\)|©|[\[<{])|(?:copyright|\(c\))(?=[^\n]*\b(?:19|20)[0-9]{2}))[^\n]*"
     r"|all rights reserved[^\p{L}\p{N}\n]*)$"
 )
-_TITLE_WORD = (
-    "(?:(?:the|a|mit|expat|x11|isc|0bsd|bsd|new|modified|revised|simplified|original|freebsd|or|zero|two|three|clause|style|[023]|software|license) )"
-)
+# The words of a title other than "license". Runs of them are matched possessively (*+), without
+# a stack frame for each word, so that a text of nothing else may be of any length.
+_TITLE_WORD = "(?:the|a|mit|expat|x11|isc|0bsd|bsd|new|modified|revised|simplified|original|freebsd|or|zero|two|three|clause|style|[023]|software) "
 # The usual ways to speak of holders. A name of their own is taken from the text's copyright line.
 _HOLDER = (
     "(?:(?:the|a|any|all|other|above|named|listed|its|their|his|her|this|of|and|or|holder|holders|copyright|owner|owners|author|authors"
@@ -46,7 +46,7 @@ _BEFORE_NAME = "^ *(?:portions )?(?:copyright )?(?:c )?(?:[0-9]+ )*(?:by )?"
 _BEFORE_HOLDER = "(?<=neither the name of |provided by |as is and |in no event shall )"
 # Parts of a whole folded text that make no difference, and what they are replaced by.
 REPLACEABLE_PARTS = [
-    (rf"^{_TITLE_WORD}*?license {_TITLE_WORD}*", ""),
+    (rf"^(?:{_TITLE_WORD})*+license (?:{_TITLE_WORD}|license )*+", ""),
     (r"^copyright .{1,80}? (?=permission is hereby|permission to use|redistribution and use)", ""),
     (r"\b(?:[1-4]|[a-d]|i{1,3}) (?=redistributions |neither the name |the names? )", ""),
     (rf"\bneither the names? {_HOLDER}nor the names of (?:its |their |his |her |any |the |other )*contributors", "neither holder nor contributors"),

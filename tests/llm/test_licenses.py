@@ -79,6 +79,11 @@ def test_titles_holders_and_reserved_rights_do_not_count(spark):
     assert recognised(spark, texts) == ["BSD-3-Clause", "MIT", None, None]
 
 
+def test_text_of_title_words_may_be_of_any_length(spark):
+    # Made-up texts.
+    assert recognised(spark, ["the " * 50_000, "license " + "a license " * 50_000, "The new MIT or Expat software license " * 2 + MIT]) == [None, None, "MIT"]
+
+
 def test_changed_terms_are_not_recognised(spark):
     # Made-up changes to the terms, and a holder who is named throughout.
     own = BSD_OF_A_UNIVERSITY.replace("The Regents of the University of California.", "2021 Zed Tools, Ltd.")
