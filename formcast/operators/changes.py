@@ -37,22 +37,25 @@ def player_timeline(snapshots: DataFrame) -> DataFrame:
 def points_corrections(summaries: DataFrame) -> DataFrame:
     """Every change of a match's published points between consecutive responses of a player.
 
-    A player who is polled all day has many responses, so these are compared within each
-    day first; across days only the first and last of each day are.
+    A player who is polled all day has many responses, so these are compared within periods
+    of four weeks first; across periods only the first and last of each are. The listed
+    matches are divided by match and period once, which serves all steps within a period.
     """
-    listed = summaries.where(is_usable()).select("player_id", "fetched_at", F.posexplode("history").alias("pos", "m"))
+    period = F.floor(F.unix_seconds("fetched_at") / (28 * 86_400)).cast("int").alias("period")
+    listed = summaries.where(is_usable()).select("player_id", "fetched_at", period, F.posexplode("history").alias("pos", "m"))
+    match = ["player_id", "fixture"]
     published = (
         listed.where(F.col("m.fixture").isNotNull() & F.col("m.total_points").isNotNull())
-        .groupBy("player_id", F.col("m.fixture").alias("fixture"), "fetched_at")
-        .agg(F.max_by(F.struct("fetched_at", F.col("m.total_points").alias("points"), F.col("m.round").alias("gameweek")), "pos").alias("now"))
-        .withColumn("day", F.floor(F.unix_seconds("fetched_at") / 86_400))
+        .select("player_id", "fetched_at", "period", "pos", "m.fixture", F.col("m.total_points").alias("points"), F.col("m.round").alias("gameweek"))
+        .repartition(*match, "period")
+        .groupBy(*match, "period", "fetched_at")
+        .agg(F.max_by(F.struct("fetched_at", "points", "gameweek"), "pos").alias("now"))
     )
-    match = ["player_id", "fixture"]
-    within = Window.partitionBy(*match, "day").orderBy("fetched_at")
-    same_day = published.select(*match, "now", F.lag("now").over(within).alias("before"))
-    days = published.groupBy(*match, "day").agg(F.min_by("now", "fetched_at").alias("now"), F.max_by("now", "fetched_at").alias("last"))
-    next_day = days.select(*match, "now", F.lag("last").over(Window.partitionBy(*match).orderBy("day")).alias("before"))
-    return same_day.unionByName(next_day).where(F.col("now.points") != F.col("before.points")).select(
+    within = Window.partitionBy(*match, "period").orderBy("fetched_at")
+    same_period = published.select(*match, "now", F.lag("now").over(within).alias("before"))
+    periods = published.groupBy(*match, "period").agg(F.min_by("now", "fetched_at").alias("now"), F.max_by("now", "fetched_at").alias("last"))
+    next_period = periods.select(*match, "now", F.lag("last").over(Window.partitionBy(*match).orderBy("period")).alias("before"))
+    return same_period.unionByName(next_period).where(F.col("now.points") != F.col("before.points")).select(
         *match,
         F.col("now.fetched_at").alias("corrected_at"),
         F.col("before.fetched_at").alias("previous_at"),

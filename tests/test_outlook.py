@@ -1,7 +1,7 @@
 """Point ranges, transfers, fixture forecasts and changes against plain Python on made-up rows."""
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -96,3 +96,16 @@ def test_a_returning_player_starts_a_new_period(spark):
     rows = [(i, 1, at(i + 1), listed, [], []) for i, listed in enumerate(listings)]
     found = changes.player_timeline(spark.createDataFrame(rows, schemas.BOOTSTRAP_SNAPSHOTS)).orderBy("valid_from").collect()
     assert [(r.valid_from, r.valid_to, r.now_cost) for r in found] == [(at(1), at(3), 50), (at(4), at(5), 50), (at(5), None, 51)]
+
+
+def test_corrections_across_weeks_are_found_with_one_division_of_the_listed_matches(spark):
+    at = lambda days, hour: datetime(2026, 9, 1, hour) + timedelta(days=days)
+    points = {(days, hour): (days // 20 + hour // 12) % 3 for days in range(0, 90, 6) for hour in (3, 9, 15)}
+    rows = [(1, at(*when), 200, [{"fixture": 5, "total_points": value, "round": 2}]) for when, value in points.items()]
+    corrections = changes.points_corrections(spark.createDataFrame(rows, schemas.ELEMENT_SUMMARIES))
+    times = sorted(points)
+    expected = [(at(*a), at(*b), points[a], points[b]) for a, b in zip(times, times[1:]) if points[a] != points[b]]
+    found = corrections.orderBy("corrected_at").select("previous_at", "corrected_at", "old_points", "new_points").collect()
+    assert [tuple(r) for r in found] == expected
+    plan = corrections._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3  # two readers share the first; the periods take another
