@@ -72,13 +72,27 @@ def test_fit_does_not_depend_on_partitioning_or_size(spark):
 
 def test_inputs_share_codes_and_each_bin_can_be_read_back():
     rng = np.random.default_rng(3)
-    binned = np.column_stack([rng.integers(0, size, 500) for size in (128, 2, 40, 6, 2)])
-    packing = boosting.Packing([np.unique(column).tolist() for column in binned.T], max_cells=600)
+    binned = [rng.integers(0, size, 500) for size in (128, 2, 40, 6, 2)]
+    packing = boosting.Packing(np.array([np.bincount(column, minlength=128) > 0 for column in binned]), max_cells=600)
     codes = packing.codes(binned)
-    assert codes.shape[1] < binned.shape[1] and codes.to_numpy().max() < 600
-    for column in range(binned.shape[1]):
-        code = codes[f"code_{packing.group_of[column]}"]
-        assert (packing.bin_of[column][code] == binned[:, column]).all()
+    assert len(codes) < len(binned) and max(code.max() for code in codes) < 600
+    for columns, shape, code in zip(packing.groups, packing.shapes, codes):
+        for column, rank in zip(columns, np.unravel_index(code, shape)):
+            assert (packing.used[column][rank] == binned[column]).all()
+
+
+def test_histogram_counts_and_sums_every_sampled_row_even_with_extreme_labels():
+    rng = np.random.default_rng(5)
+    n, settings = 300_000, mdl.GBTSettings()
+    binned = [rng.integers(0, 6, n).astype(np.uint8) for _ in FEATURE_COLUMNS]
+    packing = boosting.Packing(boosting._used(binned, settings), max_cells=600, scale=1.0)
+    for label in (rng.integers(-3, 20, n), np.full(n, boosting.LARGEST), np.full(n, -boosting.LARGEST)):
+        key = rng.integers(0, 1 << 60, n)
+        block = boosting.Block(packing.codes(binned), binned, key, label.astype(float), np.zeros(n))
+        sums = block.histogram(*block.weights(0, packing, settings), np.zeros(n, dtype=np.uint8), 0, np.zeros(1), packing, settings)
+        sampled = boosting._sampled(key, 0, settings)
+        assert (sums[0].sum(axis=2) == label[sampled].sum()).all() and (sums[1].sum(axis=2) == sampled.sum()).all()
+        assert (sums[1, 0, 4, :6] == np.bincount(binned[4][sampled])).all()
 
 
 def test_row_of_several_models_counts_for_each(spark):
